@@ -1,0 +1,50 @@
+"""Counting ordered pairs of rows inside baskets without a row self-join.
+
+A basket is a group of rows sharing a key (a customer and a timestamp). The
+plain self-join emits every row pair of a basket, which is quadratic in basket
+size; one hot customer can own a third of all rows. Here each side is first
+reduced to counts per basket and attribute value, and the pairs are weighted:
+
+    pairs(a-attrs, b-attrs) = n_a * n_b - sum over ids of m_a(id) * m_b(id)
+
+where the subtracted term removes pairs of rows that share an id (a row with
+itself, and repeated ids). Join sizes are bounded by distinct attribute values
+per basket, not by rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def basket_pair_weights(rows: DataFrame, basket: list[str], row_id: str,
+                        left_attrs: list[str], right_attrs: list[str]) -> DataFrame:
+    """Number of ordered row pairs (a, b) with different ``row_id`` per basket and attributes.
+
+    ``left_attrs`` are taken from a, ``right_attrs`` from b; their output names
+    are suffixed ``_a`` and ``_b``. Rows with a NULL basket key or id never
+    pair. Only combinations with a positive count are returned, as ``pairs``.
+    """
+    cond = F.lit(True)
+    for c in basket + [row_id]:
+        cond = cond & F.col(c).isNotNull()
+    base = rows.where(cond).select(*basket, row_id, *dict.fromkeys(left_attrs + right_attrs))
+    la = [F.col(c).alias(f"{c}_a") for c in left_attrs]
+    rb = [F.col(c).alias(f"{c}_b") for c in right_attrs]
+    a_names = [f"{c}_a" for c in left_attrs]
+    b_names = [f"{c}_b" for c in right_attrs]
+
+    side_a = base.select(*basket, *la).groupBy(*basket, *a_names).agg(F.count("*").alias("n_a"))
+    side_b = base.select(*basket, *rb).groupBy(*basket, *b_names).agg(F.count("*").alias("n_b"))
+    all_pairs = side_a.join(side_b, on=basket).select(
+        *basket, *a_names, *b_names, (F.col("n_a") * F.col("n_b")).alias("w"))
+
+    same_a = base.select(*basket, row_id, *la).groupBy(*basket, row_id, *a_names).agg(F.count("*").alias("m_a"))
+    same_b = base.select(*basket, row_id, *rb).groupBy(*basket, row_id, *b_names).agg(F.count("*").alias("m_b"))
+    same_pairs = same_a.join(same_b, on=basket + [row_id]).select(
+        *basket, *a_names, *b_names, (-F.col("m_a") * F.col("m_b")).alias("w"))
+
+    weights = all_pairs.unionByName(same_pairs).groupBy(*basket, *a_names, *b_names).agg(
+        F.sum("w").alias("pairs"))
+    return weights.where(F.col("pairs") > 0)
