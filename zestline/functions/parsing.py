@@ -12,48 +12,50 @@ from pyspark.sql import functions as F
 
 # Timestamp layouts a sale date is delivered in, tried in this order:
 # yyyy-MM-dd HH:mm:ss, yyyy-MM-dd'T'HH:mm:ss, yyyy-MM-dd, yyyyMMdd,
-# MM/dd/yyyy HH:mm:ss, MM/dd/yyyy. Each is (whole-text pattern, rewrite to
-# the canonical "yyyy-MM-dd HH:mm:ss").
+# MM/dd/yyyy HH:mm:ss, MM/dd/yyyy. Each is (whole-text shape, 1-based start of
+# year, month, day, hour, minute, second; None where the layout has no field).
 SALE_TIME_LAYOUTS = [
-    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$", "$1-$2-$3 $4:$5:$6"),
-    (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)$", "$1-$2-$3 $4:$5:$6"),
-    (r"^(\d{4})-(\d{2})-(\d{2})$", "$1-$2-$3 00:00:00"),
-    (r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3 00:00:00"),
-    (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):([0-5]\d)$", "$3-$1-$2 $4:$5:$6"),
-    (r"^(\d{2})/(\d{2})/(\d{4})$", "$3-$1-$2 00:00:00"),
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d$", (1, 6, 9, 12, 15, 18)),
+    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d$", (1, 6, 9, 12, 15, 18)),
+    (r"^\d{4}-\d{2}-\d{2}$", (1, 6, 9, None, None, None)),
+    (r"^\d{8}$", (1, 5, 7, None, None, None)),
+    (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:[0-5]\d$", (7, 1, 4, 12, 15, 18)),
+    (r"^\d{2}/\d{2}/\d{4}$", (7, 1, 4, None, None, None)),
 ]
 
 # Date layouts of the load and generation dates, tried in this order:
 # yyyyMMdd, yyyy-MM-dd, MM/dd/yyyy.
 LINEAGE_DATE_LAYOUTS = [
-    (r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3 00:00:00"),
-    (r"^(\d{4})-(\d{2})-(\d{2})$", "$1-$2-$3 00:00:00"),
-    (r"^(\d{2})/(\d{2})/(\d{4})$", "$3-$1-$2 00:00:00"),
+    (r"^\d{8}$", (1, 5, 7, None, None, None)),
+    (r"^\d{4}-\d{2}-\d{2}$", (1, 6, 9, None, None, None)),
+    (r"^\d{2}/\d{2}/\d{4}$", (7, 1, 4, None, None, None)),
 ]
 
 
-def _canonical(text: Column, layouts) -> Column:
-    expr = None
-    for pattern, rewrite in layouts:
-        branch = F.regexp_replace(text, pattern, rewrite)
-        expr = F.when(text.rlike(pattern), branch) if expr is None else expr.when(text.rlike(pattern), branch)
-    return expr
-
-
-def _from_canonical(canon: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text to TIMESTAMP_NTZ; impossible dates give NULL."""
-    def part(start: int, length: int) -> Column:
-        return F.substring(canon, start, length).cast("int")
+def _fields_at(text: Column, starts) -> Column:
+    """TIMESTAMP_NTZ from fixed-position digit fields; an impossible date or time gives NULL."""
+    def field(start, length):
+        if start is None:
+            return F.lit(0)
+        return F.substring(text, start, length).cast("int")
 
+    y, mo, d, h, mi, sec = starts
     return F.try_make_timestamp_ntz(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2).cast("decimal(16,6)")
-    )
+        field(y, 4), field(mo, 2), field(d, 2), field(h, 2), field(mi, 2), field(sec, 2).cast("decimal(16,6)"))
 
 
 def parse_timestamp(col: Column | str, layouts=SALE_TIME_LAYOUTS) -> Column:
-    """Parse text with the first layout that matches the whole text as a real calendar time."""
+    """Parse text with the first layout whose shape matches the whole text.
+
+    Shapes are fixed-width, so each branch reads its fields by position: one
+    pattern test per layout tried and no string rewriting.
+    """
     text = F.col(col) if isinstance(col, str) else col
-    return _from_canonical(_canonical(text, layouts))
+    expr = None
+    for pattern, starts in layouts:
+        value = _fields_at(text, starts)
+        expr = F.when(text.rlike(pattern), value) if expr is None else expr.when(text.rlike(pattern), value)
+    return expr
 
 
 def parse_sale_time(col: Column | str) -> Column:
