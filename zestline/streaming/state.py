@@ -1,0 +1,82 @@
+"""Exactly-once table updates from micro-batches.
+
+A table that each micro-batch rewrites is kept as one folder per committed
+batch (``<lake>/<layer>/<name>/batch=<id>``). Batch ``n`` is computed from the
+newest version before ``n`` and written to its own folder, so a replayed batch
+rewrites the same folder with the same rows and a reader always sees a
+complete version. Superseded versions that this object wrote itself in the
+running process are removed once two newer ones exist.
+"""
+
+from __future__ import annotations
+
+import os
+import shutil
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from zestline.sources.tables import Lake, list_tables
+
+
+class VersionedTable:
+    def __init__(self, lake: Lake, layer: str, name: str):
+        self.lake = lake
+        self.spark: SparkSession = lake.spark
+        self.base = lake.path(layer, name)
+        self._written: set[int] = set()
+
+    def _versions(self) -> list[int]:
+        found = []
+        for entry in list_tables(self.base):
+            if entry.startswith("batch="):
+                try:
+                    found.append(int(entry.split("=", 1)[1]))
+                except ValueError:
+                    continue
+        return sorted(found)
+
+    def _complete(self, batch_id: int) -> bool:
+        marker = f"{self.base}/batch={batch_id}/_SUCCESS"
+        local = marker[len("file://"):] if marker.startswith("file://") else marker
+        if "://" in local:
+            return True
+        return os.path.exists(local)
+
+    def latest_before(self, batch_id: int) -> DataFrame | None:
+        """The newest complete version written by an earlier batch."""
+        for version in reversed(self._versions()):
+            if version < batch_id and self._complete(version):
+                return self.read(version)
+        return None
+
+    def latest(self) -> DataFrame | None:
+        for version in reversed(self._versions()):
+            if self._complete(version):
+                return self.read(version)
+        return None
+
+    def read(self, batch_id: int) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.base}/batch={batch_id}")
+        except AnalysisException:
+            return None
+
+    def exists(self, batch_id: int) -> bool:
+        return batch_id in self._versions() and self._complete(batch_id)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.base}/batch={batch_id}")
+        self._written.add(batch_id)
+        self._prune(batch_id)
+
+    def _prune(self, newest: int) -> None:
+        """Remove versions written by this object that two newer versions supersede."""
+        local = self.base[len("file://"):] if self.base.startswith("file://") else self.base
+        if "://" in local:
+            return
+        keep = set(self._versions()[-2:])
+        for version in sorted(self._written):
+            if version < newest and version not in keep:
+                shutil.rmtree(f"{local}/batch={version}", ignore_errors=True)
+                self._written.discard(version)
