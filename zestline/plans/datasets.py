@@ -49,6 +49,28 @@ RULES = [
         "ingredient_id", "name", "chemical_formula", "molecular_weight", "cost_per_gram", "provider_id")),
 ]
 
+# Business columns and types of the delivered datasets' bronze tables, in
+# delivery order; a load creating one of these tables uses these types.
+BRONZE_COLUMNS = {
+    "salestransactions": [("transaction_id", "bigint"), ("customer_id", "bigint"), ("flavour_id", "bigint"),
+                          ("quantity_liters", "bigint"), ("transaction_date", "string"), ("country", "string"),
+                          ("town", "string"), ("postal_code", "string"), ("amount_dollar", "double")],
+    "customers": [("index", "bigint"), ("customer_id", "bigint"), ("name", "string"),
+                  ("location_city", "string"), ("location_country", "string")],
+    "provider": [("provider_id", "bigint"), ("name", "string"), ("location_city", "string"),
+                 ("location_country", "string")],
+    "ingredients": [("ingredient_id", "bigint"), ("name", "string"), ("chemical_formula", "string"),
+                    ("molecular_weight", "double"), ("cost_per_gram", "double"), ("provider_id", "bigint")],
+    "recipes": [("recipe_id", "bigint"), ("flavour_id", "bigint"), ("ingredient_id", "bigint"),
+                ("quantity_grams", "bigint"), ("heat_process", "string")],
+    "rawmaterialtype": [("raw_material_type_id", "bigint"), ("name", "string")],
+    "flavours": [("flavour_id", "bigint"), ("name", "string"), ("flavour_family", "string")],
+    "stocks": [("stock_id", "bigint"), ("ingredient_id", "bigint"), ("quantity_grams", "bigint"),
+               ("warehouse", "string")],
+    "ingredientsrawmaterial": [("ingredient_rawmaterial_id", "bigint"), ("ingredient_id", "bigint"),
+                               ("raw_material_type_id", "bigint")],
+}
+
 # The nine datasets of the business, with the declared key of each silver table.
 DATASET_KEYS = {
     "flavours": "flavour_id",
