@@ -7,7 +7,7 @@ driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,26 +38,66 @@ def _value(df: DataFrame, name: str):
     return col
 
 
+def exact_quantiles(df: DataFrame, columns: list[str], qs=(0.25, 0.5, 0.75)) -> DataFrame:
+    """Linearly interpolated quantiles of several numeric columns, exact and distributed.
+
+    Values are counted per (column, value), range-partitioned and ranked with
+    per-partition running counts plus offsets from a small table of
+    partition totals; the two ranks around ``(count - 1) * q`` are then
+    looked up. Nothing holds a whole column: a value repeated a third of all
+    rows is one counted row. Returns (column, q, value).
+    """
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), _value(df, c).alias("v")) for c in columns])).alias("p")).select("p.*")
+    counted = pairs.where(F.col("v").isNotNull()).groupBy("column", "v").agg(F.count("*").alias("n"))
+    ranged = counted.repartitionByRange("column", "v").withColumn("pid", F.spark_partition_id())
+    totals = ranged.groupBy("pid", "column").agg(F.sum("n").alias("t"))
+    before = Window.partitionBy("column").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("pid", "column", F.coalesce(F.sum("t").over(before), F.lit(0)).alias("offset"))
+    within = Window.partitionBy("pid", "column").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = ranged.join(F.broadcast(offsets), ["pid", "column"]).select(
+        "column", "v", (F.col("offset") + F.coalesce(F.sum("n").over(within), F.lit(0))).alias("start"),
+        "n")
+    sizes = counted.groupBy("column").agg(F.sum("n").alias("count"))
+    wanted = sizes.select("column", "count", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
+    wanted = wanted.select("column", "q", ((F.col("count") - 1) * F.col("q")).alias("pos"))
+    wanted = wanted.select("column", "q", "pos", F.floor("pos").cast("bigint").alias("k0"))
+    wanted = wanted.withColumn("k1", F.col("k0") + 1)
+    hit0 = F.col("start") <= F.col("k0")
+    lo = wanted.join(ranks, "column").where(hit0 & (F.col("k0") < F.col("start") + F.col("n"))).select(
+        "column", "q", "pos", "k0", "k1", F.col("v").alias("v0"))
+    hi = wanted.join(ranks, "column").where(
+        (F.col("start") <= F.col("k1")) & (F.col("k1") < F.col("start") + F.col("n"))).select(
+        "column", "q", F.col("v").alias("v1"))
+    both = lo.join(hi, ["column", "q"], "left")
+    frac = F.col("pos") - F.col("k0")
+    value = F.when(F.col("v1").isNull() | (frac == 0), F.col("v0")).otherwise(
+        F.col("v0") + (F.col("v1") - F.col("v0")) * frac)
+    return both.select("column", "q", value.alias("value"))
+
+
 def profile_numeric(df: DataFrame) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max per numeric column."""
+    """count, mean, sample std, min, interpolated quartiles and max per numeric column.
+
+    Moments come from one aggregation over all columns; the quartiles from
+    :func:`exact_quantiles`, so no column is ever gathered in one buffer.
+    """
     cols = numeric_columns(df)
-    stats = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
+    stats = ["count", "mean", "std", "min", "max"]
     if not cols:
         return df.sparkSession.createDataFrame([], "column string, count bigint, mean double, std double, "
                                                "min double, p25 double, p50 double, p75 double, max double")
     aggs = []
     for i, c in enumerate(cols):
         v = _value(df, c)
-        q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
         aggs += [F.count(v).alias(f"{i}__count"), F.avg(v).alias(f"{i}__mean"),
-                 F.stddev_samp(v).alias(f"{i}__std"), F.min(v).alias(f"{i}__min"),
-                 q.alias(f"{i}__q"), F.max(v).alias(f"{i}__max")]
-    one = df.agg(*aggs)
-    one = one.select(*[x for i in range(len(cols)) for x in (
-        F.col(f"{i}__count"), F.col(f"{i}__mean"), F.col(f"{i}__std"), F.col(f"{i}__min"),
-        F.col(f"{i}__q")[0].alias(f"{i}__p25"), F.col(f"{i}__q")[1].alias(f"{i}__p50"),
-        F.col(f"{i}__q")[2].alias(f"{i}__p75"), F.col(f"{i}__max"))])
-    return _unpivot(one, cols, stats)
+                 F.stddev_samp(v).alias(f"{i}__std"), F.min(v).alias(f"{i}__min"), F.max(v).alias(f"{i}__max")]
+    moments = _unpivot(df.agg(*aggs), cols, stats)
+    quarts = exact_quantiles(df, cols).groupBy("column").pivot("q", [0.25, 0.5, 0.75]).agg(F.first("value"))
+    quarts = quarts.select("column", *[F.col(f"`{q}`").alias(n) for q, n in
+                                       [("0.25", "p25"), ("0.5", "p50"), ("0.75", "p75")]])
+    return moments.join(quarts, "column", "left").select(
+        "column", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def profile_quantiles_approx(df: DataFrame, accuracy: int = 10000) -> DataFrame:
