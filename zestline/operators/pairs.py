@@ -30,18 +30,24 @@ def basket_pair_weights(rows: DataFrame, basket: list[str], row_id: str,
     for c in basket + [row_id]:
         cond = cond & F.col(c).isNotNull()
     base = rows.where(cond).select(*basket, row_id, *dict.fromkeys(left_attrs + right_attrs))
-    la = [F.col(c).alias(f"{c}_a") for c in left_attrs]
-    rb = [F.col(c).alias(f"{c}_b") for c in right_attrs]
     a_names = [f"{c}_a" for c in left_attrs]
     b_names = [f"{c}_b" for c in right_attrs]
 
-    side_a = base.select(*basket, *la).groupBy(*basket, *a_names).agg(F.count("*").alias("n_a"))
-    side_b = base.select(*basket, *rb).groupBy(*basket, *b_names).agg(F.count("*").alias("n_b"))
+    # One pass over the rows: counts per basket, id and attribute values; every
+    # other count is a further aggregation of this (already reduced) table.
+    names = list(dict.fromkeys(left_attrs + right_attrs))
+    counts = base.groupBy(*basket, row_id, *names).agg(F.count("*").alias("n"))
+
+    def per(keys: list[str], attrs: list[str], suffix: str, measure: str) -> DataFrame:
+        cols = [F.col(c).alias(f"{c}{suffix}") for c in attrs]
+        return counts.groupBy(*keys, *cols).agg(F.sum("n").alias(measure))
+
+    same_a = per(basket + [row_id], left_attrs, "_a", "m_a")
+    same_b = per(basket + [row_id], right_attrs, "_b", "m_b")
+    side_a = same_a.groupBy(*basket, *a_names).agg(F.sum("m_a").alias("n_a"))
+    side_b = same_b.groupBy(*basket, *b_names).agg(F.sum("m_b").alias("n_b"))
     all_pairs = side_a.join(side_b, on=basket).select(
         *basket, *a_names, *b_names, (F.col("n_a") * F.col("n_b")).alias("w"))
-
-    same_a = base.select(*basket, row_id, *la).groupBy(*basket, row_id, *a_names).agg(F.count("*").alias("m_a"))
-    same_b = base.select(*basket, row_id, *rb).groupBy(*basket, row_id, *b_names).agg(F.count("*").alias("m_b"))
     same_pairs = same_a.join(same_b, on=basket + [row_id]).select(
         *basket, *a_names, *b_names, (-F.col("m_a") * F.col("m_b")).alias("w"))
 
