@@ -8,11 +8,12 @@ Delivered tables sit in one folder as ``<name>.parquet``. Maintained tables
 from __future__ import annotations
 
 import os
+import shutil
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from zestline.session import ensure_checkpoint_dir, new_run_dir
+from zestline.session import new_run_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -52,13 +53,21 @@ def list_tables(root: str, suffix: str = "") -> list[str]:
 class Lake:
     """Parquet tables under one shared folder, grouped by layer.
 
-    ``write`` returns the table read back, so callers continue from the stored
-    rows instead of recomputing the plan that produced them.
+    A table written through :meth:`write` is a series of complete versions,
+    ``<layer>/<name>/v=<n>``; readers take the newest version that has
+    Spark's success marker. Replacing a table therefore never deletes the
+    rows it is computed from, and a job that dies mid-write leaves the
+    previous version in place. ``write`` returns the stored table, so callers
+    continue from stored rows instead of recomputing the plan. Superseded
+    versions written by this object are removed once two newer ones exist.
     """
 
+    VERSION = "v="
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._written: dict[str, list[int]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> "Lake":
@@ -68,10 +77,32 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.location}/{layer}/{name}"
 
+    def _local(self, path: str) -> str | None:
+        bare = path[len("file://"):] if path.startswith("file://") else path
+        return None if "://" in bare else bare
+
+    def _versions(self, layer: str, name: str) -> list[int]:
+        found = []
+        for entry in list_tables(self.path(layer, name)):
+            if entry.startswith(self.VERSION):
+                try:
+                    found.append(int(entry[len(self.VERSION):]))
+                except ValueError:
+                    continue
+        return sorted(found)
+
+    def _complete(self, layer: str, name: str, version: int) -> bool:
+        local = self._local(f"{self.path(layer, name)}/{self.VERSION}{version}/_SUCCESS")
+        return True if local is None else os.path.exists(local)
+
     def exists(self, layer: str, name: str) -> bool:
         return self.read(layer, name) is not None
 
     def read(self, layer: str, name: str) -> DataFrame | None:
+        """The newest complete version of a table, or the folder itself when it is not versioned."""
+        for version in reversed(self._versions(layer, name)):
+            if self._complete(layer, name, version):
+                return self.spark.read.parquet(f"{self.path(layer, name)}/{self.VERSION}{version}")
         try:
             return self.spark.read.parquet(self.path(layer, name))
         except AnalysisException:
@@ -79,27 +110,27 @@ class Lake:
 
     def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite",
               partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as ``layer/name`` and return the stored table.
-
-        Replacing a table that ``df`` itself reads (an upsert, a history run) is
-        done by checkpointing ``df`` first, which cuts its lineage to the old
-        table; the checkpoint lives in the cluster's checkpoint folder.
-        """
-        target = self.path(layer, name)
-        if mode == "overwrite" and self._reads_path(df, target):
-            ensure_checkpoint_dir(self.spark)
-            df = df.checkpoint(eager=True)
-        writer = df.write.mode(mode)
+        """Store ``df`` as the next version of ``layer/name`` (``append`` adds to the newest one)."""
+        versions = self._versions(layer, name)
+        if mode == "append" and versions:
+            version = versions[-1]
+        else:
+            version = (versions[-1] + 1) if versions else 1
+        target = f"{self.path(layer, name)}/{self.VERSION}{version}"
+        writer = df.write.mode("append" if mode == "append" else "overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        self._prune(layer, name, version)
         return self.spark.read.parquet(target)
 
-    @staticmethod
-    def _reads_path(df: DataFrame, target: str) -> bool:
-        try:
-            files = df.inputFiles()
-        except Exception:
-            return True
-        bare = target.split("://", 1)[-1]
-        return any(bare in f for f in files)
+    def _prune(self, layer: str, name: str, newest: int) -> None:
+        mine = self._written.setdefault(f"{layer}/{name}", [])
+        if newest not in mine:
+            mine.append(newest)
+        keep = set(self._versions(layer, name)[-2:])
+        for version in [v for v in mine if v < newest and v not in keep]:
+            local = self._local(f"{self.path(layer, name)}/{self.VERSION}{version}")
+            if local is not None:
+                shutil.rmtree(local, ignore_errors=True)
+            mine.remove(version)
