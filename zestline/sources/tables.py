@@ -25,21 +25,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def local_path(path: str) -> str | None:
+    """The local file system path of ``path``, or None for a remote URI."""
+    if path.startswith("file:"):
+        rest = path[len("file:"):]
+        return "/" + rest.lstrip("/")
+    return None if "://" in path else path
+
+
 def list_tables(root: str, suffix: str = "") -> list[str]:
     """Names of the tables in a folder whose name ends with ``suffix``.
 
-    Only the folder listing is read (no data); URIs such as ``s3://`` go through
-    pyarrow's file systems, plain paths through the local one.
+    Only the folder listing is read (no data); remote URIs such as ``s3://``
+    go through pyarrow's file systems.
     """
     names: list[str] = []
-    if "://" in root and not root.startswith("file://"):
+    local = local_path(root)
+    if local is None:
         from pyarrow import fs as pafs
 
         filesystem, base = pafs.FileSystem.from_uri(root)
-        infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
+        infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=False, allow_not_found=True))
         entries = [info.base_name for info in infos]
     else:
-        local = root[len("file://"):] if root.startswith("file://") else root
         entries = os.listdir(local) if os.path.isdir(local) else []
     for entry in entries:
         if entry.startswith(("_", ".")):
@@ -78,8 +86,7 @@ class Lake:
         return f"{self.location}/{layer}/{name}"
 
     def _local(self, path: str) -> str | None:
-        bare = path[len("file://"):] if path.startswith("file://") else path
-        return None if "://" in bare else bare
+        return local_path(path)
 
     def _versions(self, layer: str, name: str) -> list[int]:
         found = []
@@ -100,9 +107,12 @@ class Lake:
 
     def read(self, layer: str, name: str) -> DataFrame | None:
         """The newest complete version of a table, or the folder itself when it is not versioned."""
-        for version in reversed(self._versions(layer, name)):
+        versions = self._versions(layer, name)
+        for version in reversed(versions):
             if self._complete(layer, name, version):
                 return self.spark.read.parquet(f"{self.path(layer, name)}/{self.VERSION}{version}")
+        if versions:
+            return None
         try:
             return self.spark.read.parquet(self.path(layer, name))
         except AnalysisException:

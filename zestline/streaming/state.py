@@ -16,7 +16,7 @@ import shutil
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from zestline.sources.tables import Lake, list_tables
+from zestline.sources.tables import Lake, list_tables, local_path
 
 
 class VersionedTable:
@@ -37,11 +37,8 @@ class VersionedTable:
         return sorted(found)
 
     def _complete(self, batch_id: int) -> bool:
-        marker = f"{self.base}/batch={batch_id}/_SUCCESS"
-        local = marker[len("file://"):] if marker.startswith("file://") else marker
-        if "://" in local:
-            return True
-        return os.path.exists(local)
+        local = local_path(f"{self.base}/batch={batch_id}/_SUCCESS")
+        return True if local is None else os.path.exists(local)
 
     def latest_before(self, batch_id: int) -> DataFrame | None:
         """The newest complete version written by an earlier batch."""
@@ -72,8 +69,8 @@ class VersionedTable:
 
     def _prune(self, newest: int) -> None:
         """Remove versions written by this object that two newer versions supersede."""
-        local = self.base[len("file://"):] if self.base.startswith("file://") else self.base
-        if "://" in local:
+        local = local_path(self.base)
+        if local is None:
             return
         keep = set(self._versions()[-2:])
         for version in sorted(self._written):
