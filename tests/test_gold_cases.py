@@ -157,7 +157,7 @@ def test_history_three_runs(spark):
             (None, ts("2024-02-01 00:00:00"), None, True)]
 
 
-def test_literal_history_keeps_the_original_defects(spark):
+def test_literal_history_keeps_its_defects(spark):
     a = _delivery(spark, "2023-01-01 00:00:00", "A", "Rome")
     b = _delivery(spark, "2024-02-01 00:00:00", "B", "Rome")
     rows = customer_history_literal(a, a.unionByName(b)).collect()

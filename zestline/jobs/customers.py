@@ -1,4 +1,4 @@
-"""Customer dimension jobs: history, its reproduction of the original model, and history queries."""
+"""Customer dimension jobs: history, the literal two-run model, and history queries."""
 
 from __future__ import annotations
 
@@ -28,12 +28,12 @@ def _literal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_history_scd2_literal(spark: SparkSession, root: str) -> DataFrame:
-    """The original two-run customer model with its defects, for comparison."""
+    """The literal two-run customer model with its defects, for comparison with the sound history."""
     return _literal(spark, root)
 
 
 def current_customer_uniqueness(spark: SparkSession, root: str) -> DataFrame:
-    """Customers with several current rows in the original model's history."""
+    """Customers with several current rows in the literal model's history."""
     return multiple_current_rows(_literal(spark, root))
 
 

@@ -3,7 +3,7 @@
 ``build_history`` replays every delivery run at once with two windows per key;
 ``apply_run`` applies one run to a stored history (the incremental form used by
 the pipeline and the streaming job); ``literal_history`` reproduces the
-original two-run model including its defects, for comparison.
+literal two-run model including its defects, for comparison.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ def apply_run(history: DataFrame | None, batch: DataFrame, key: str, tracked: li
 
 def literal_history(first: DataFrame, second: DataFrame, key: str, tracked: list[str],
                     lineage: list[str], t1: Column, t2: Column) -> DataFrame:
-    """The original two-run customer model, defects kept.
+    """The literal two-run customer model, defects kept.
 
     Run 1 marks every source row current at ``t1``. Run 2 re-emits every
     current row with ``valid_from`` reset to ``t2`` (E), an expired copy per

@@ -1,4 +1,4 @@
-"""Customer dimension: sound type-2 history and the original two-run model."""
+"""Customer dimension: sound type-2 history and the literal two-run model."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ KEY = "customer_id"
 WITHIN_RUN_ORDER = ["generation_date", "batch_number", "source_file", "source_row"]
 HISTORY_COLUMNS = [KEY, *CUSTOMER_TRACKED, *LINEAGE_TEXT, "valid_from", "valid_to", "is_current"]
 
-# The two run instants of the original model's reproduction, and the load date
+# The two run instants of the literal model, and the load date
 # (folder text) that separates the first run's deliveries from the second's.
 LITERAL_FIRST_RUN = "2024-01-01 00:00:00"
 LITERAL_SECOND_RUN = "2026-01-01 00:00:00"
@@ -33,7 +33,7 @@ def apply_customer_run(history: DataFrame | None, day_rows: DataFrame, as_of) ->
 
 
 def customer_history_literal(first_clean: DataFrame, second_clean: DataFrame) -> DataFrame:
-    """The original model over two runs, defects kept (see :func:`literal_history`)."""
+    """The literal model over two runs, defects kept (see :func:`literal_history`)."""
     t1 = F.lit(LITERAL_FIRST_RUN).cast("timestamp_ntz")
     t2 = F.lit(LITERAL_SECOND_RUN).cast("timestamp_ntz")
     return literal_history(first_clean, second_clean, KEY, CUSTOMER_TRACKED, LINEAGE_TEXT, t1, t2).select(
