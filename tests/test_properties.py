@@ -101,3 +101,20 @@ def test_end_to_end_rerun_loads_no_file_twice(spark, folder, lake_dir):
     for key, failures in first.items():
         if key != ("salestransactions", "transaction_id", "not_null"):
             assert second[key] == failures, key
+
+
+def test_failed_replace_keeps_the_previous_version(spark, lake_dir):
+    from pyspark.sql import functions as F
+
+    from zestline.sources.tables import Lake
+
+    lake = Lake(spark, lake_dir)
+    good = spark.range(5).withColumn("v", F.col("id") * 2)
+    lake.write(good, "silver", "t")
+    # A made-up failing write: the cast of a non-number raises under ANSI mode.
+    bad = spark.range(5).withColumn("v", F.lit("x").cast("int"))
+    with pytest.raises(Exception):
+        lake.write(bad, "silver", "t")
+    assert sorted(r.v for r in lake.read("silver", "t").collect()) == [0, 2, 4, 6, 8]
+    replaced = lake.write(lake.read("silver", "t").withColumn("v", F.col("v") + 1), "silver", "t")
+    assert sorted(r.v for r in replaced.collect()) == [1, 3, 5, 7, 9]
