@@ -1,12 +1,11 @@
-"""Connected components of a bipartite graph by iterative minimum-label propagation.
-
-Nodes on the left (e.g. customer ids) link to nodes on the right (e.g. name
-keys). Every left node starts labelled with itself; each round, a right node
-takes the smallest label among its left nodes and each left node the smallest
-label among its right nodes. Rounds stop when no label changes, so the number
-of rounds follows the graph's diameter, not its size. Each round is two
-partial aggregations and two joins; lineage is cut with a reliable checkpoint
-so long chains do not grow the plan.
+"""Connected components of a graph by randomised contraction.
+
+Each round gives every node a fresh random order (a hash of the node and the
+round) and folds it into the first of itself and its neighbours; links inside a
+folded group disappear. A constant share of the nodes is folded in each round
+whatever the graph's shape, so the rounds grow with the logarithm of its size,
+also for one long chain. Rounds end when no link is left. Lineage is cut with
+reliable checkpoints, so a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -17,30 +16,49 @@ from pyspark.sql import functions as F
 from zestline.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
+def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Label every node that has a link with the smallest node it can reach.
+
+    ``left`` and ``right`` hold nodes of one kind; links count both ways. NULL
+    ends and links of a node to itself are ignored. Returns (node, component).
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    links = links.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a <> b").distinct().checkpoint()
+    folds: list[DataFrame] = []
+    while not links.isEmpty():
+        order = lambda node: F.struct(F.xxhash64(F.lit(len(folds)), node).alias("draw"), F.col(node).alias("node"))
+        ends = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        firsts = ends.groupBy("a").agg(F.min(order("b")).alias("near"))
+        fold = firsts.select(F.col("a").alias("node"),
+                             F.least(F.col("near"), order("a"))["node"].alias("into")).checkpoint()
+        links = links.join(fold.select(F.col("node").alias("a"), F.col("into").alias("left_into")), "a") \
+            .join(fold.select(F.col("node").alias("b"), F.col("into").alias("right_into")), "b") \
+            .where("left_into <> right_into") \
+            .select(F.least("left_into", "right_into").alias("a"), F.greatest("left_into", "right_into").alias("b")) \
+            .distinct().checkpoint()
+        folds.append(fold)
+    if not folds:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    reached = folds.pop()
+    while folds:
+        later = reached.select(F.col("node").alias("into"), F.col("into").alias("last"))
+        reached = folds.pop().join(later, "into", "left").select("node", F.coalesce("last", "into").alias("into"))
+    smallest = reached.groupBy("into").agg(F.min("node").alias("least"))
+    return reached.join(smallest, "into").select("node", F.least("least", "into").alias("component"))
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Label every left node with the smallest left node in its component.
 
-    ``edges`` holds (left, right) links; NULL ends are ignored. Returns
-    (left, component, component_size). Raises if ``max_rounds`` pass without
-    convergence rather than returning a partial answer.
+    ``edges`` links nodes of two kinds, such as customers and their names; left
+    nodes that share a right node belong together. NULL ends are ignored.
+    Returns (left, component, component_size).
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
-    links = links.checkpoint(eager=True)
-    labels = links.select(left).distinct().withColumn("label", F.col(left))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        right_labels = links.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        proposed = links.join(right_labels, right).groupBy(left).agg(F.min("label").alias("new_label"))
-        merged = labels.join(proposed, left, "left").select(
-            left, F.least("label", F.coalesce("new_label", "label")).alias("label"),
-            (F.coalesce("new_label", "label") < F.col("label")).alias("_changed"))
-        merged = merged.checkpoint(eager=True)
-        changed = merged.where("_changed").limit(1).count()
-        labels = merged.select(left, "label")
-        if changed == 0:
-            sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
-            return labels.join(sizes, "label").select(
-                left, F.col("label").alias("component"), "component_size")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct().checkpoint()
+    first = links.groupBy(right).agg(F.min(left).alias("_first"))
+    joined = linked_components(links.join(first, right).select(left, "_first"), left, "_first")
+    labels = links.select(left).distinct().join(joined.withColumnRenamed("node", left), left, "left") \
+        .select(left, F.coalesce("component", left).alias("component"))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    return labels.join(sizes, "component").select(left, "component", "component_size")
