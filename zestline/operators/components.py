@@ -29,20 +29,20 @@ def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
         order = lambda node: F.struct(F.xxhash64(F.lit(len(folds)), node).alias("draw"), F.col(node).alias("node"))
         ends = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         firsts = ends.groupBy("a").agg(F.min(order("b")).alias("near"))
-        fold = firsts.select(F.col("a").alias("node"),
-                             F.least(F.col("near"), order("a"))["node"].alias("into")).checkpoint()
+        fold = firsts.select(F.col("a").alias("node"), F.least(F.col("near"), order("a"))["node"].alias("into"))
+        folds.append(fold)
         links = links.join(fold.select(F.col("node").alias("a"), F.col("into").alias("left_into")), "a") \
             .join(fold.select(F.col("node").alias("b"), F.col("into").alias("right_into")), "b") \
             .where("left_into <> right_into") \
             .select(F.least("left_into", "right_into").alias("a"), F.greatest("left_into", "right_into").alias("b")) \
             .distinct().checkpoint()
-        folds.append(fold)
     if not folds:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     reached = folds.pop()
     while folds:
         later = reached.select(F.col("node").alias("into"), F.col("into").alias("last"))
         reached = folds.pop().join(later, "into", "left").select("node", F.coalesce("last", "into").alias("into"))
+    reached = reached.checkpoint()
     smallest = reached.groupBy("into").agg(F.min("node").alias("least"))
     return reached.join(smallest, "into").select("node", F.least("least", "into").alias("component"))
 
