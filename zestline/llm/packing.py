@@ -24,6 +24,7 @@ from zestline.llm.texts import Memo, distinct_pieces, keyed_texts, spread, text_
 from zestline.llm.vocabulary import PLAIN_WORD, vocabulary
 from zestline.session import ensure_checkpoint_dir
 
+WORDS_AT_ONCE = 64
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, place long"
 SLOTS = "length long, first long, last long, sequence long, offset long"
 
@@ -32,19 +33,43 @@ class WordIds:
     """Token ids of pieces of text that hold no space or line feed, by the ``tokenizers`` library."""
 
     def __init__(self, file_text: str):
-        self.tokenizer, self.ids = vocabulary(file_text).tokenizer, Memo()
+        vocab = vocabulary(file_text)
+        self.tokenizer, self.ids = vocab.tokenizer, Memo()
+        self.ends_word = np.zeros(max(vocab.ids.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocab.ids.items() if token.endswith(vocab.suffix)]] = True
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words of letters or of marks alone: many in one text, told apart by their last tokens."""
+        texts = [" ".join(words[at:at + WORDS_AT_ONCE]) for at in range(0, len(words), WORDS_AT_ONCE)]
+        if texts:
+            ids = np.concatenate(self.encode(texts))
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            raw = ids.tobytes()
+            self.ids.update(zip(words, [raw[a:b] for a, b in zip([0, *ends], ends)], strict=True))
 
     def pieces(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece as 32-bit little-endian numbers."""
-        words = [[part for part in plain.groups() if part] if (plain := PLAIN_WORD.fullmatch(piece)) else [piece]
-                 for piece in pieces]
-        words = [[word.lower(), *marks] if marks else [word.lower()] if plain.isalpha() else [word]
-                 for plain, (word, *marks) in zip(pieces, words)]
-        self.ids.room_for(len(words))
-        new = list({word for own in words for word in own if word not in self.ids})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[word] = np.array(found.ids, "<u4").tobytes()
-        return [self.ids[own[0]] if len(own) == 1 else self.ids[own[0]] + self.ids[own[1]] for own in words]
+        known = self.ids
+        known.room_for(2 * len(pieces))
+        parts, plain, other = [], set(), []
+        for piece in pieces:
+            if found := PLAIN_WORD.fullmatch(piece):
+                word, marks = found[1].lower(), found[2]
+                if word not in known:
+                    plain.add(word)
+                if marks and marks not in known:
+                    plain.add(marks)
+            else:
+                word, marks = piece, ""
+                if piece not in known:
+                    other.append(piece)
+            parts.append((word, marks))
+        self.learn(list(plain))
+        known.update(zip(other, map(np.ndarray.tobytes, self.encode(other))))
+        return [known[word] + known[marks] if marks else known[word] for word, marks in parts]
 
 
 @functools.lru_cache(maxsize=4)
