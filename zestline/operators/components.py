@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from zestline.session import ensure_checkpoint_dir
 
+LINKS_A_TASK = 200_000
+
 
 def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Label every node that has a link with the smallest node it can reach.
@@ -25,17 +27,19 @@ def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
     ensure_checkpoint_dir(links.sparkSession)
     links = links.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a <> b").distinct().checkpoint()
     folds: list[DataFrame] = []
-    while not links.isEmpty():
+    while left_over := links.count():
+        tasks = 1 + left_over // LINKS_A_TASK  # links dwindle from round to round
+        links = links.coalesce(tasks)
         order = lambda node: F.struct(F.xxhash64(F.lit(len(folds)), node).alias("draw"), F.col(node).alias("node"))
         ends = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         firsts = ends.groupBy("a").agg(F.min(order("b")).alias("near"))
         fold = firsts.select(F.col("a").alias("node"), F.least(F.col("near"), order("a"))["node"].alias("into"))
         folds.append(fold)
-        links = links.join(fold.select(F.col("node").alias("a"), F.col("into").alias("left_into")), "a") \
+        links = links.join(fold.select(F.col("node").alias("a"), F.col("into").alias("left_into")), "a").coalesce(tasks) \
             .join(fold.select(F.col("node").alias("b"), F.col("into").alias("right_into")), "b") \
             .where("left_into <> right_into") \
             .select(F.least("left_into", "right_into").alias("a"), F.greatest("left_into", "right_into").alias("b")) \
-            .distinct().checkpoint()
+            .coalesce(tasks).distinct().coalesce(tasks).checkpoint()
     if not folds:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     reached = folds.pop()
