@@ -8,7 +8,7 @@ depth separates it, and a sparse one already at the first values.
 
 Neighbours are confirmed first and joined to components. What that cannot reach
 is completed exactly: documents that share the first two values of any order
-but not a component are compared too. Two documents as similar as the limit of
+but not a component are compared too, by their full sets. Two documents as similar as the limit of
 0.75 share no such prefix with probability (1 - 0.75^2)^16 < 2e-6.
 """
 
@@ -20,18 +20,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zestline.llm.texts import distinct_pieces, keyed_texts, text_slices
+from zestline.llm.texts import distinct_pieces, keyed_texts, spread, text_slices
 from zestline.operators.components import linked_components
 from zestline.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 LIMIT = 0.75
 HASHES, ORDERS, FIRST_ORDERS = 32, 16, 4
-# Of 32 signature values, two sets as similar as the limit share fewer than 12 with probability 2e-7.
-SHARED_VALUES = 11
+MEETINGS_AT_ONCE = 1_000_000  # shingles that two sets share, looked at in one step
 
 _ODD = np.random.default_rng(2024).integers(1 << 62, 1 << 63, size=(2, 64), dtype=np.uint64) | np.uint64(1)
 WORD_WEIGHTS, HASH_FACTORS, HASH_TERMS = _ODD[0, :SHINGLE_WORDS], _ODD[0, 32:], _ODD[1, :HASHES]
@@ -121,9 +120,9 @@ def sorted_neighbours(sets: DataFrame) -> DataFrame:
     return ranged.select("doc_id", prefix).mapInArrow(run, "a long, b long").distinct()
 
 
-def regions(sets: DataFrame) -> DataFrame:
-    """Each document with the region (the first two values) it falls in, for every order."""
-    firsts = [F.xxhash64(F.lit(k), F.col("values")[2 * k], F.col("values")[2 * k + 1]) for k in range(ORDERS)]
+def regions(sets: DataFrame, orders: range = range(ORDERS)) -> DataFrame:
+    """Each document with the region (the first two values) it falls in, for each of the orders."""
+    firsts = [F.xxhash64(F.lit(k), F.col("values")[2 * k], F.col("values")[2 * k + 1]) for k in orders]
     return sets.withColumn("region", F.explode(F.array(*firsts)))
 
 
@@ -145,37 +144,93 @@ def confirmed(pairs: DataFrame, texts: DataFrame, limit: float = LIMIT) -> DataF
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def _labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Sets with the component that the links put them in (their own id without any)."""
-    found = linked_components(links, "a", "b").withColumnRenamed("node", "doc_id")
-    return sets.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-
-
-def candidates_between(sets: DataFrame, block: int = 500) -> DataFrame:
-    """Pairs of documents in one region but different components that may reach the limit.
-
-    In each region the members of its largest component stay in blocks of
-    about ``block`` rows and only the others are sent to every block, so a
-    region that is one component already costs nothing. Sets whose sizes or
-    signatures rule the limit out are not paired.
+def _joined(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Sets with their components joined where a link connects two; stored for the steps that follow."""
+    of = sets.select("doc_id", "component")
+    between = links.join(of.toDF("a", "left"), "a").join(of.toDF("b", "right"), "b").select("left", "right")
+    merged = linked_components(between, "left", "right").toDF("component", "merged")
+    return sets.join(merged, "component", "left").withColumn("component", F.coalesce("merged", "component")) \
+        .drop("merged").checkpoint()
+
+
+class SetIndex:
+    """Shingle sets of one block, indexed by shingle."""
+
+    def __init__(self, parts: list[tuple[np.ndarray, ...]]):
+        self.ids, self.components, hashes, self.sizes = (np.concatenate([part[at] for part in parts]) for at in range(4))
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.owner = hashes[order], np.repeat(np.arange(len(self.ids)), self.sizes)[order]
+
+    def links(self, ids: np.ndarray, components: np.ndarray, hashes: np.ndarray, sizes: np.ndarray,
+              limit: float) -> tuple[np.ndarray, np.ndarray]:
+        """Links of an indexed and a given set that are at least ``limit`` alike, one for any two components."""
+        first = np.searchsorted(self.hashes, hashes, side="left")
+        shared = np.searchsorted(self.hashes, hashes, side="right") - first
+        ends = np.cumsum(sizes)
+        meetings = np.concatenate([[0], np.cumsum(shared)])[ends] // MEETINGS_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(meetings)) + 1).tolist(), len(ids)]
+        held, given = [], []
+        for start, end in zip(cuts, cuts[1:]):
+            own = slice(int(ends[start] - sizes[start]), int(ends[end - 1]))
+            row = np.repeat(np.repeat(np.arange(start, end), sizes[start:end]), shared[own])
+            pair, both = np.unique(row * len(self.ids) + self.owner[spread(first[own], shared[own])], return_counts=True)
+            row, at = pair // len(self.ids), pair % len(self.ids)
+            alike = (both >= limit * (sizes[row] + self.sizes[at] - both)) & (components[row] != self.components[at])
+            given.append(row[alike])
+            held.append(at[alike])
+        held, given = np.concatenate(held), np.concatenate(given)
+        _, one = np.unique(np.stack([self.components[held], components[given]]), axis=1, return_index=True)
+        return self.ids[held[one]], ids[given[one]]
+
+
+def links_between(sets: DataFrame, texts: DataFrame, orders: range, limit: float = LIMIT, block: int = 400) -> DataFrame:
+    """Links (a, b) between documents that share a region of some orders but not a component, by their full sets.
+
+    A region that is one component costs nothing. In any other, the documents
+    outside its largest component are compared with all that are not in their
+    own: both sides are dealt into blocks of about ``block`` documents and every
+    two blocks meet in one group, so no task holds a whole region. One link is
+    returned for any two components that meet there, which is all it takes to
+    join them.
     """
-    members = regions(sets.select("doc_id", "component", "n_shingles", "values"))
+    members = regions(sets.select("doc_id", "component", "values"), orders).drop("values")
     sizes = members.groupBy("region", "component").agg(F.count("*").alias("size"))
     mixed = sizes.groupBy("region").agg(F.count("*").alias("components"), F.sum("size").alias("size"),
-                                        F.max(F.struct("size", "component"))["component"].alias("main")) \
-        .where("components > 1").select("region", "main", F.ceil(F.col("size") / block).alias("blocks"))
+                                        F.max(F.struct("size", "component")).alias("main")).where("components > 1") \
+        .select("region", F.col("main.component").alias("main"), F.ceil(F.col("size") / block).alias("blocks"),
+                F.ceil((F.col("size") - F.col("main.size")) / block).alias("other_blocks"))
     members = members.join(mixed, "region")
-    kept = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    sent = members.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    left, right = kept.alias("kept"), sent.alias("sent")
-    shared = sum((F.col("kept.values")[k] == F.col("sent.values")[k]).cast("int") for k in range(HASHES))
-    return left.join(right, (F.col("kept.region") == F.col("sent.region")) & (F.col("kept.block") == F.col("sent.block"))
-                     & (F.col("kept.component") != F.col("sent.component"))
-                     & (F.least("kept.n_shingles", "sent.n_shingles") >= LIMIT * F.greatest("kept.n_shingles", "sent.n_shingles"))
-                     & (shared > SHARED_VALUES)) \
-        .select(F.least("kept.doc_id", "sent.doc_id").alias("a"), F.greatest("kept.doc_id", "sent.doc_id").alias("b"),
-                F.least("kept.component", "sent.component").alias("low"),
-                F.greatest("kept.component", "sent.component").alias("high"), shared.alias("shared")).distinct()
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    place = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count))
+    held = members.select("region", place("blocks").alias("held"), every("other_blocks").alias("other"),
+                          F.lit(False).alias("given"), "doc_id", "component")
+    given = members.where("component <> main").select("region", every("blocks").alias("held"), place("other_blocks").alias("other"),
+                                                      F.lit(True).alias("given"), "doc_id", "component")
+    group = ["region", "held", "other"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come group by group, what is held before what is given."""
+        now, parts, index = None, [], None
+        for batch, rows in text_slices(batches):
+            hashes, offsets = shingle_sets(rows)
+            keys = np.stack([batch.column(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in (*group, "given")])
+            ids, components = (batch.column(name).to_numpy() for name in ("doc_id", "component"))
+            cuts = [0, *(np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1).tolist(), len(ids)]
+            found = [(np.zeros(0, np.int64),) * 2]
+            for start, end in zip(cuts, cuts[1:]):
+                if (key := tuple(keys[:3, start].tolist())) != now:
+                    now, parts, index = key, [], None
+                part = (ids[start:end], components[start:end], hashes[offsets[start]:offsets[end]],
+                        np.diff(offsets[start:end + 1]))
+                if not keys[3, start]:
+                    parts.append(part)
+                elif parts:
+                    index = index or SetIndex(parts)
+                    found.append(index.links(*part, limit))
+            yield pa.record_batch([pa.array(np.concatenate([pair[at] for pair in found])) for at in range(2)], names=["a", "b"])
+
+    return held.unionAll(given).join(texts, "doc_id").select(*group, "given", "doc_id", "component", "text") \
+        .repartition(*group).sortWithinPartitions(*group, "given").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -187,7 +242,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     kept (whether that is the document itself). Equal sets are one node of the
     link graph, however many documents share them. A document without text or
     words has no shingles and is linked with nothing; an empty table gives no
-    rows. Rows that repeat an id count as texts of one document.
+    rows. Rows that repeat an id count as texts of one document, and a row without
+    an id is in no group of its own.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = keyed_texts(docs, id_column, text_column)
@@ -200,23 +256,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.join(crowded.hint("shuffle_hash"), "doc_id", "left_semi").checkpoint()
     sets = sets.join(texts.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
 
-    links = confirmed(sorted_neighbours(sets), texts).checkpoint()
-    pairs = candidates_between(_labelled(sets, links)).checkpoint()
-    best = Window.partitionBy("low", "high").orderBy(F.desc("shared"), "a", "b")
-    first = pairs.withColumn("place", F.row_number().over(best)).where("place = 1").select("a", "b")
-    links = links.unionAll(confirmed(first, texts)).checkpoint()
-    # Most of the other pairs lie in one component by now; what still connects two is confirmed as well.
-    joined = linked_components(links, "a", "b").checkpoint()
-    rest = pairs.join(first, ["a", "b"], "left_anti") \
-        .join(joined.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left") \
-        .join(joined.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left") \
-        .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-    more = confirmed(rest, texts).checkpoint()
-    if not more.isEmpty():
-        joined = linked_components(links.unionAll(more), "a", "b")
+    sets = _joined(sets.withColumn("component", F.col("doc_id")), confirmed(sorted_neighbours(sets), texts))
+    # What the first orders join, the others need not compare again.
+    for orders in (range(2), range(2, ORDERS)):
+        sets = _joined(sets, links_between(sets, texts, orders))
 
     classes = signed.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    labels = classes.join(joined.withColumnRenamed("node", "first_id"), "first_id", "left") \
+    labels = classes.join(sets.select(F.col("doc_id").alias("first_id"), "component"), "first_id", "left") \
         .select("set_key", F.coalesce("component", "first_id").alias("component_id"))
     found = signed.select("doc_id", "n_shingles", "set_key").join(labels, "set_key")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
