@@ -15,20 +15,20 @@ from pyspark.sql import functions as F
 # MM/dd/yyyy HH:mm:ss, MM/dd/yyyy. Each is (whole-text shape, 1-based start of
 # year, month, day, hour, minute, second; None where the layout has no field).
 SALE_TIME_LAYOUTS = [
-    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d$", (1, 6, 9, 12, 15, 18)),
-    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d$", (1, 6, 9, 12, 15, 18)),
-    (r"^\d{4}-\d{2}-\d{2}$", (1, 6, 9, None, None, None)),
-    (r"^\d{8}$", (1, 5, 7, None, None, None)),
-    (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:[0-5]\d$", (7, 1, 4, 12, 15, 18)),
-    (r"^\d{2}/\d{2}/\d{4}$", (7, 1, 4, None, None, None)),
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z", (1, 6, 9, 12, 15, 18)),
+    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d\z", (1, 6, 9, 12, 15, 18)),
+    (r"^\d{4}-\d{2}-\d{2}\z", (1, 6, 9, None, None, None)),
+    (r"^\d{8}\z", (1, 5, 7, None, None, None)),
+    (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:[0-5]\d\z", (7, 1, 4, 12, 15, 18)),
+    (r"^\d{2}/\d{2}/\d{4}\z", (7, 1, 4, None, None, None)),
 ]
 
 # Date layouts of the load and generation dates, tried in this order:
 # yyyyMMdd, yyyy-MM-dd, MM/dd/yyyy.
 LINEAGE_DATE_LAYOUTS = [
-    (r"^\d{8}$", (1, 5, 7, None, None, None)),
-    (r"^\d{4}-\d{2}-\d{2}$", (1, 6, 9, None, None, None)),
-    (r"^\d{2}/\d{2}/\d{4}$", (7, 1, 4, None, None, None)),
+    (r"^\d{8}\z", (1, 5, 7, None, None, None)),
+    (r"^\d{4}-\d{2}-\d{2}\z", (1, 6, 9, None, None, None)),
+    (r"^\d{2}/\d{2}/\d{4}\z", (7, 1, 4, None, None, None)),
 ]
 
 
@@ -41,7 +41,7 @@ def _fields_at(text: Column, starts) -> Column:
 
     y, mo, d, h, mi, sec = starts
     return F.try_make_timestamp_ntz(
-        field(y, 4), field(mo, 2), field(d, 2), field(h, 2), field(mi, 2), field(sec, 2).cast("decimal(16,6)"))
+        F.nullif(field(y, 4), F.lit(0)), field(mo, 2), field(d, 2), field(h, 2), field(mi, 2), field(sec, 2).cast("decimal(16,6)"))
 
 
 def parse_timestamp(col: Column | str, layouts=SALE_TIME_LAYOUTS) -> Column:
@@ -71,7 +71,7 @@ def parse_lineage_date(col: Column | str) -> Column:
 def parse_batch(col: Column | str) -> Column:
     """``batch_number`` text as BIGINT: its value when only digits, else 1."""
     text = F.col(col) if isinstance(col, str) else col
-    return F.when(text.rlike(r"^\d+$"), F.coalesce(text.try_cast("bigint"), F.lit(1))).otherwise(F.lit(1)).cast("bigint")
+    return F.when(text.rlike(r"^\d+\z"), F.coalesce(text.try_cast("bigint"), F.lit(1))).otherwise(F.lit(1)).cast("bigint")
 
 
 LINEAGE_COLUMNS = ["load_date", "generation_date", "batch_number", "source_file"]

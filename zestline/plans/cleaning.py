@@ -1,7 +1,7 @@
 """Bronze to pre-silver: typing and deduplication of one delivered dataset.
 
-``clean(bronze, table_name)`` types the lineage, applies every rule whose
-substring is in the table name, then collapses repeated lines. One lazy plan
+``clean(bronze, table_name)`` types the lineage, applies the rules
+of its dataset, then collapses repeated lines. One lazy plan
 per dataset with a single shuffle (the dedup aggregation).
 """
 

@@ -1,9 +1,7 @@
 """The delivered datasets and the cleaning rules that attach to them.
 
-Rules attach by a substring of the bronze table name, so a dataset the rules
-do not know still gets typed lineage and removal of repeated lines. The
-ingredients rule matches ``ingredients_`` and therefore leaves
-``ingredientsrawmaterial_bronze`` alone.
+Rules attach to datasets by name. A dataset without a rule gets typed lineage
+and removal of repeated lines only.
 """
 
 from __future__ import annotations
@@ -26,9 +24,9 @@ CUSTOMER_TRACKED = ["name", "location_city", "location_country"]
 
 @dataclass(frozen=True)
 class Rule:
-    """Cleaning steps for tables whose name contains ``match``."""
+    """Cleaning steps for one dataset."""
 
-    match: str
+    dataset: str
     keep_last_by: tuple[str, ...] = ()
     parse_sale_time: bool = False
     fill_text: dict = field(default_factory=dict)
@@ -45,7 +43,7 @@ RULES = [
     Rule("recipes", fill_text={"heat_process": "NA"}),
     Rule("customers", drop=("index",), keep_greatest_row=True),
     Rule("provider", keep_last_by=("provider_id", "name", "location_city", "location_country")),
-    Rule("ingredients_", keep_last_by=(
+    Rule("ingredients", keep_last_by=(
         "ingredient_id", "name", "chemical_formula", "molecular_weight", "cost_per_gram", "provider_id")),
 ]
 
@@ -91,8 +89,8 @@ SNAPSHOT_DATASETS = ["flavours", "ingredients", "ingredientsrawmaterial", "provi
 
 
 def rules_for(table_name: str) -> list[Rule]:
-    lowered = table_name.lower()
-    return [r for r in RULES if r.match in lowered]
+    dataset = table_name.lower().removesuffix(BRONZE_SUFFIX)
+    return [rule for rule in RULES if rule.dataset == dataset]
 
 
 def bronze_name(dataset: str) -> str:

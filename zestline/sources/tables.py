@@ -7,9 +7,6 @@ Delivered tables sit in one folder as ``<name>.parquet``. Maintained tables
 
 from __future__ import annotations
 
-import os
-import shutil
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,22 +30,22 @@ def local_path(path: str) -> str | None:
     return None if "://" in path else path
 
 
-def list_tables(root: str, suffix: str = "") -> list[str]:
-    """Names of the tables in a folder whose name ends with ``suffix``.
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder, empty if there is none, as Spark's own file systems resolve the path."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
 
-    Only the folder listing is read (no data); remote URIs such as ``s3://``
-    go through pyarrow's file systems.
-    """
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Parquet folder was written to its end (Spark marks that with a file)."""
+    return "_SUCCESS" in file_names(spark, folder)
+
+
+def list_tables(root: str, suffix: str = "") -> list[str]:
+    """Names of the tables in a folder whose name ends with ``suffix``; no data is read."""
     names: list[str] = []
-    local = local_path(root)
-    if local is None:
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(root)
-        infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=False, allow_not_found=True))
-        entries = [info.base_name for info in infos]
-    else:
-        entries = os.listdir(local) if os.path.isdir(local) else []
+    entries = file_names(SparkSession.active(), root)
     for entry in entries:
         if entry.startswith(("_", ".")):
             continue
@@ -66,8 +63,8 @@ class Lake:
     Spark's success marker. Replacing a table therefore never deletes the
     rows it is computed from, and a job that dies mid-write leaves the
     previous version in place. ``write`` returns the stored table, so callers
-    continue from stored rows instead of recomputing the plan. Superseded
-    versions written by this object are removed once two newer ones exist.
+    continue from stored rows instead of recomputing the plan. No version is
+    deleted here, so views and running queries that read one stay valid.
     """
 
     VERSION = "v="
@@ -75,7 +72,6 @@ class Lake:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._written: dict[str, list[int]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> "Lake":
@@ -85,9 +81,6 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.location}/{layer}/{name}"
 
-    def _local(self, path: str) -> str | None:
-        return local_path(path)
-
     def _versions(self, layer: str, name: str) -> list[int]:
         found = []
         for entry in list_tables(self.path(layer, name)):
@@ -99,8 +92,7 @@ class Lake:
         return sorted(found)
 
     def _complete(self, layer: str, name: str, version: int) -> bool:
-        local = self._local(f"{self.path(layer, name)}/{self.VERSION}{version}/_SUCCESS")
-        return True if local is None else os.path.exists(local)
+        return is_complete(self.spark, f"{self.path(layer, name)}/{self.VERSION}{version}")
 
     def exists(self, layer: str, name: str) -> bool:
         return self.read(layer, name) is not None
@@ -131,16 +123,4 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        self._prune(layer, name, version)
         return self.spark.read.parquet(target)
-
-    def _prune(self, layer: str, name: str, newest: int) -> None:
-        mine = self._written.setdefault(f"{layer}/{name}", [])
-        if newest not in mine:
-            mine.append(newest)
-        keep = set(self._versions(layer, name)[-2:])
-        for version in [v for v in mine if v < newest and v not in keep]:
-            local = self._local(f"{self.path(layer, name)}/{self.VERSION}{version}")
-            if local is not None:
-                shutil.rmtree(local, ignore_errors=True)
-            mine.remove(version)

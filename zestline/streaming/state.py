@@ -4,19 +4,14 @@ A table that each micro-batch rewrites is kept as one folder per committed
 batch (``<lake>/<layer>/<name>/batch=<id>``). Batch ``n`` is computed from the
 newest version before ``n`` and written to its own folder, so a replayed batch
 rewrites the same folder with the same rows and a reader always sees a
-complete version. Superseded versions that this object wrote itself in the
-running process are removed once two newer ones exist.
+complete version. Old versions are kept.
 """
 
 from __future__ import annotations
 
-import os
-import shutil
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from zestline.sources.tables import Lake, list_tables, local_path
+from zestline.sources.tables import Lake, is_complete, list_tables
 
 
 class VersionedTable:
@@ -24,7 +19,6 @@ class VersionedTable:
         self.lake = lake
         self.spark: SparkSession = lake.spark
         self.base = lake.path(layer, name)
-        self._written: set[int] = set()
 
     def _versions(self) -> list[int]:
         found = []
@@ -37,8 +31,7 @@ class VersionedTable:
         return sorted(found)
 
     def _complete(self, batch_id: int) -> bool:
-        local = local_path(f"{self.base}/batch={batch_id}/_SUCCESS")
-        return True if local is None else os.path.exists(local)
+        return is_complete(self.spark, f"{self.base}/batch={batch_id}")
 
     def latest_before(self, batch_id: int) -> DataFrame | None:
         """The newest complete version written by an earlier batch."""
@@ -53,27 +46,11 @@ class VersionedTable:
                 return self.read(version)
         return None
 
-    def read(self, batch_id: int) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.base}/batch={batch_id}")
-        except AnalysisException:
-            return None
+    def read(self, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.base}/batch={batch_id}")
 
     def exists(self, batch_id: int) -> bool:
         return batch_id in self._versions() and self._complete(batch_id)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.base}/batch={batch_id}")
-        self._written.add(batch_id)
-        self._prune(batch_id)
-
-    def _prune(self, newest: int) -> None:
-        """Remove versions written by this object that two newer versions supersede."""
-        local = local_path(self.base)
-        if local is None:
-            return
-        keep = set(self._versions()[-2:])
-        for version in sorted(self._written):
-            if version < newest and version not in keep:
-                shutil.rmtree(f"{local}/batch={version}", ignore_errors=True)
-                self._written.discard(version)
