@@ -74,11 +74,14 @@ def fit_toxicity_model(texts: list[str], labels: list[int], updates: int = 30_00
     """
     size = 1 << TABLE_BITS
     pull, squares = np.zeros(size + 1), np.zeros(size + 1)  # the last place is the constant term
-    owner, slots = TextFeatures().features(pa.array(texts, pa.string()))
-    keys = np.unique(owner * size + slots)
-    keys = keys[np.bincount(keys % size, minlength=size)[keys % size] >= support]
-    bounds = np.searchsorted(keys, np.arange(len(texts) + 1) * size)
-    own = [np.append(keys[a:b] % size, size) for a, b in zip(bounds, bounds[1:])]
+    own, reader, texts_with = [], TextFeatures(), np.zeros(size, np.int32)
+    for start in range(0, len(texts), 100):  # few texts at once: their features with repeats take far more room
+        owner, slots = reader.features(pa.array(texts[start:start + 100], pa.string()))
+        keys = np.unique(owner * size + slots)
+        bounds = np.searchsorted(keys, np.arange(len(texts[start:start + 100]) + 1) * size)
+        own += [(keys[a:b] % size).astype(np.int32) for a, b in zip(bounds, bounds[1:])]
+        texts_with += np.bincount(keys % size, minlength=size).astype(np.int32)
+    own = [np.append(slots[texts_with[slots] >= support], size) for slots in own]
 
     def weight(at: np.ndarray) -> np.ndarray:
         free = np.where(at == size, 0.0, l1)
