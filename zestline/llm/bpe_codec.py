@@ -23,7 +23,8 @@ from zestline.llm.texts import Memo, distinct_pieces, keyed_texts, text_slices
 from zestline.llm.vocabulary import GONE, PLAIN_LETTERS, Vocabulary, vocabulary
 
 SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-NEVER = np.iinfo(np.int64).max
+NEVER = int(np.iinfo(np.int64).max)
+SHORT_WORD = 64
 
 # A space followed by one word of plain letters, then at most one comma or full stop.
 SPACED_WORD = re.compile(f"( ?[{PLAIN_LETTERS}]+)([.,]?)")
@@ -112,11 +113,27 @@ class Codec:
         pairs, of_pair = np.unique(flat[inside] * self.check.size + flat[inside + 1], return_inverse=True)
         whole = self.check.apart(pairs // self.check.size, pairs % self.check.size)[of_pair]
         for failed in np.unique(owner[inside[~whole]]).tolist():
-            symbols = self.vocab.symbols(words[failed])
-            self.vocab.merge(symbols)
-            guesses[failed] = [symbol for symbol in symbols if symbol != GONE]
+            guesses[failed] = self.merged(words[failed])
         return guesses
 
+    def merged(self, word: bytes) -> list[int]:
+        """The exact tokens. Short words scan a list of ranks, which is quicker for them than a heap."""
+        symbols = self.vocab.symbols(word)
+        if len(word) > SHORT_WORD:
+            self.vocab.merge(symbols)
+            return [symbol for symbol in symbols if symbol != GONE]
+        rank_of = self.vocab.pairs.get
+        ranks = [rank_of(pair, NEVER) for pair in zip(symbols, symbols[1:])]
+        while ranks and (best := min(ranks)) != NEVER:
+            at = ranks.index(best)
+            symbols[at:at + 2] = [self.vocab.products[best]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of((symbols[at - 1], symbols[at]), NEVER)
+            if at < len(ranks):
+                ranks[at] = rank_of((symbols[at], symbols[at + 1]), NEVER)
+        return symbols
+
     def words_of(self, piece: str) -> list[bytes | int]:
         """The words of a piece; special tokens come as their ids."""
         if plain := SPACED_WORD.fullmatch(piece):
