@@ -24,7 +24,6 @@ def spark():
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
         "spark.driver.memory": "6g",
     })
-    session.conf.set("zestline.lake.dir", f"{scratch}/lake")
     yield session
     session.stop()
 

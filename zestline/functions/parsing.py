@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Timestamp layouts a sale date is delivered in, tried in this order:
 # yyyy-MM-dd HH:mm:ss, yyyy-MM-dd'T'HH:mm:ss, yyyy-MM-dd, yyyyMMdd,
@@ -77,12 +78,18 @@ def parse_batch(col: Column | str) -> Column:
 LINEAGE_COLUMNS = ["load_date", "generation_date", "batch_number", "source_file"]
 
 
+def parse_text_columns(df, parsers: dict):
+    """Apply each column's parser where the column is text; typed columns stay as they are."""
+    return df.withColumns({name: parser(name) for name, parser in parsers.items()
+                           if isinstance(df.schema[name].dataType, StringType)})
+
+
 def typed_lineage(df):
     """Replace the text lineage columns of a bronze table with typed ones."""
-    return df.withColumns({
-        "load_date": parse_lineage_date("load_date"),
-        "generation_date": parse_lineage_date("generation_date"),
-        "batch_number": parse_batch("batch_number"),
+    return parse_text_columns(df, {
+        "load_date": parse_lineage_date,
+        "generation_date": parse_lineage_date,
+        "batch_number": parse_batch,
     })
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zestline.plans.cleaning import clean_dataset
 from zestline.plans.customers import customer_history, current_customers
+from zestline.session import lasting_lake_dir
 from zestline.sources.tables import Lake, list_tables, read_table
 
 
@@ -43,9 +44,10 @@ class Inputs:
 
 
 def lake_for(spark: SparkSession, lake: Lake | str | None, purpose: str) -> Lake:
-    """The lake a job writes to: the one given, or a fresh one for this run."""
+    """The lake a job writes to: the one given, else the session's lasting lake, else a fresh one for this run."""
     if isinstance(lake, Lake):
         return lake
     if isinstance(lake, str):
         return Lake(spark, lake)
-    return Lake.fresh(spark, purpose)
+    lasting = lasting_lake_dir(spark)
+    return Lake(spark, lasting) if lasting else Lake.fresh(spark, purpose)

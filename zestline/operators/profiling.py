@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zestline.session import ensure_checkpoint_dir
+
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 FLOATING = (T.FloatType, T.DoubleType)
 
@@ -44,21 +46,23 @@ def exact_quantiles(df: DataFrame, columns: list[str], qs=(0.25, 0.5, 0.75)) ->
     Values are counted per (column, value), range-partitioned and ranked with
     per-partition running counts plus offsets from a small table of
     partition totals; the two ranks around ``(count - 1) * q`` are then
-    looked up. Nothing holds a whole column: a value repeated a third of all
+    looked up. The partitioned counts are checkpointed, since range bounds come
+    from a sample: totals and running counts must see the same partitions. Nothing holds a whole column: a value repeated a third of all
     rows is one counted row. Returns (column, q, value).
     """
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), _value(df, c).alias("v")) for c in columns])).alias("p")).select("p.*")
     counted = pairs.where(F.col("v").isNotNull()).groupBy("column", "v").agg(F.count("*").alias("n"))
-    ranged = counted.repartitionByRange("column", "v").withColumn("pid", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = counted.repartitionByRange("column", "v").withColumn("pid", F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy("pid", "column").agg(F.sum("n").alias("t"))
     before = Window.partitionBy("column").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("pid", "column", F.coalesce(F.sum("t").over(before), F.lit(0)).alias("offset"))
     within = Window.partitionBy("pid", "column").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = ranged.join(F.broadcast(offsets), ["pid", "column"]).select(
+    ranks = ranged.join(offsets, ["pid", "column"]).select(
         "column", "v", (F.col("offset") + F.coalesce(F.sum("n").over(within), F.lit(0))).alias("start"),
         "n")
-    sizes = counted.groupBy("column").agg(F.sum("n").alias("count"))
+    sizes = ranged.groupBy("column").agg(F.sum("n").alias("count"))
     wanted = sizes.select("column", "count", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
     wanted = wanted.select("column", "q", ((F.col("count") - 1) * F.col("q")).alias("pos"))
     wanted = wanted.select("column", "q", "pos", F.floor("pos").cast("bigint").alias("k0"))

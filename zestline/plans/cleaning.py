@@ -10,18 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zestline.functions.parsing import arrival_struct, parse_sale_time, typed_lineage
+from zestline.functions.parsing import arrival_struct, parse_sale_time, parse_text_columns, typed_lineage
 from zestline.operators.dedup import distinct_rows, keep_last
 from zestline.plans.datasets import LINEAGE_TEXT, ROW_COLUMN, bronze_name, rules_for
 
 
-def clean(bronze: DataFrame, table_name: str) -> DataFrame:
-    """Clean one bronze table (named ``<dataset>_bronze``) into its pre-silver rows."""
+def clean(bronze: DataFrame, table_name: str, with_row: bool = False) -> DataFrame:
+    """Clean one bronze table (named ``<dataset>_bronze``) into its pre-silver rows.
+
+    Cleaning rows that are clean already changes nothing. ``with_row`` keeps the
+    line number too where a dataset keeps the latest delivery of each row.
+    """
     rules = rules_for(table_name)
     df = typed_lineage(bronze)
     for rule in rules:
         if rule.parse_sale_time and "transaction_date" in df.columns:
-            df = df.withColumn("transaction_date", parse_sale_time("transaction_date"))
+            df = parse_text_columns(df, {"transaction_date": parse_sale_time})
         fills = {c: v for c, v in rule.fill_text.items() if c in df.columns}
         if fills:
             df = df.fillna(fills)
@@ -32,8 +36,11 @@ def clean(bronze: DataFrame, table_name: str) -> DataFrame:
     if subset is not None:
         subset = [c for c in subset if c in df.columns]
         others = [c for c in business if c not in subset]
-        kept = keep_last(df, subset, arrival_struct(), others + LINEAGE_TEXT)
-        return kept.select(*business, *LINEAGE_TEXT)
+        if ROW_COLUMN not in df.columns:
+            df = df.withColumn(ROW_COLUMN, F.lit(None).cast("bigint"))
+        lineage = LINEAGE_TEXT + [ROW_COLUMN] * with_row
+        kept = keep_last(df, subset, arrival_struct(), others + lineage)
+        return kept.select(*business, *lineage)
     if any(r.keep_greatest_row for r in rules):
         return distinct_rows(df, business + LINEAGE_TEXT, greatest=ROW_COLUMN)
     return distinct_rows(df, business + LINEAGE_TEXT)

@@ -43,6 +43,11 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
+def lasting_lake_dir(spark: SparkSession) -> str | None:
+    """The lake that jobs keep from run to run (``zestline.lake.dir``), if the session names one."""
+    return _conf(spark, LAKE_CONF)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for tables the jobs write.
 
