@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zestline.jobs.inputs import Inputs
+from zestline.jobs.inputs import Inputs, lake_for
 from zestline.operators.itemsets import frequent_itemsets
-from zestline.plans import insights, segments
+from zestline.plans import insights, segments, supply
 from zestline.plans.checks import orphan_references as orphan_counts
-from zestline.plans.cleaning import sales_lines
+from zestline.plans.cleaning import clean, sales_lines
 from zestline.plans.datasets import DATASETS
 
 # Baskets (one customer at one timestamp) per thousand that must contain an itemset.
@@ -82,3 +82,36 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
 def flavour_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Flavours to offer each customer, from customers with similar tastes."""
     return segments.flavour_recommendations(sales_lines(Inputs(spark, root).sales()))
+
+
+def customer_retention_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Share of customers still buying, by month of first purchase."""
+    return insights.customer_retention(Inputs(spark, root).sales())
+
+
+def revenue_after_corrections(spark: SparkSession, root: str, lake=None) -> DataFrame:
+    """Store the sales with corrections applied and compare each month's revenue with the reported one."""
+    out = lake_for(spark, lake, "corrections")
+    sales = clean(Inputs(spark, root).bronze("salestransactions"), "salestransactions_bronze", with_row=True)
+    corrected = out.write(insights.corrected_sales(sales), "silver", "corrected_sales")
+    return insights.revenue_after_corrections(sales, corrected)
+
+
+def flavour_producible_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Recipe batches per flavour that the latest stock counts allow."""
+    inputs = Inputs(spark, root)
+    return supply.producible_batches(inputs.clean("recipes"), inputs.clean("stocks"))
+
+
+def raw_material_recall_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Customers reached by each raw material type."""
+    inputs = Inputs(spark, root)
+    return supply.recall_trace(inputs.clean("ingredientsrawmaterial"), inputs.clean("recipes"), inputs.sales(),
+                               inputs.current_customers())
+
+
+def supplier_cost_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and recipe cost that depend on each supplier."""
+    inputs = Inputs(spark, root)
+    return supply.supplier_exposure(inputs.bronze("provider"), inputs.bronze("ingredients"), inputs.clean("recipes"),
+                                    inputs.sales())

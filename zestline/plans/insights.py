@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from zestline.functions.calendar import truncate
 from zestline.functions.compare import name_key
+from zestline.functions.parsing import arrival_struct
+from zestline.operators.dedup import keep_last
 from zestline.plans.datasets import CUSTOMER_TRACKED
 
 # Instant at which customers_as_of reconstructs the customer dimension by default.
@@ -208,3 +210,45 @@ def flavour_demand_trend(sales: DataFrame) -> DataFrame:
     ).where(F.col("points") >= 2)
     return fitted.select("flavour_id", "points", "slope", "intercept",
                          (F.col("intercept") + F.col("slope") * (F.col("_last") + 1)).alias("forecast"))
+
+
+def customer_retention(sales: DataFrame) -> DataFrame:
+    """Share of each first-purchase month's customers who buy in that and every later month with any sales."""
+    bought = sales.where("customer_id is not null and transaction_date is not null").select(
+        "customer_id", truncate("month", "transaction_date").alias("month")).distinct()
+    first = bought.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    active = bought.join(first, "customer_id").groupBy("cohort_month", "month").agg(
+        F.count("*").alias("active_customers"))
+    sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    months = bought.select("month").distinct()
+    grid = (sizes.withColumn("last", months.agg(F.max("month")).scalar())
+            .withColumn("month", F.explode(F.expr("sequence(cohort_month, last, interval 1 month)")))
+            .join(months, "month", "left_semi"))
+    since = ((F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month"))
+    count = F.coalesce("active_customers", F.lit(0)).cast("bigint")
+    return grid.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", "month", since.cast("int").alias("months_since"), "cohort_size",
+        count.alias("active_customers"), (count / F.col("cohort_size")).alias("retention"))
+
+
+def corrected_sales(sales: DataFrame) -> DataFrame:
+    """One row per transaction id, its last delivery; sales without an id all stay.
+
+    ``sales`` are clean sales with their line number.
+    """
+    others = [c for c in sales.columns if c != "transaction_id"]
+    last = keep_last(sales.where("transaction_id is not null"), ["transaction_id"], arrival_struct(), others)
+    return last.unionByName(sales.where("transaction_id is null"))
+
+
+def revenue_after_corrections(sales: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Each month's revenue as reported, where corrected sales count beside the originals, and as corrected."""
+    month = truncate("month", "transaction_date").alias("month")
+    both = sales.select(month, "amount_dollar", F.lit(False).alias("final")).unionByName(
+        corrected.select(month, "amount_dollar", F.lit(True).alias("final")))
+    reported, final = ~F.col("final"), F.col("final")
+    return both.groupBy("month").agg(
+        F.count_if(reported).alias("reported_rows"),
+        F.sum(F.when(reported, F.col("amount_dollar"))).alias("reported_revenue"),
+        F.count_if(final).alias("corrected_rows"),
+        F.sum(F.when(final, F.col("amount_dollar"))).alias("corrected_revenue"))
