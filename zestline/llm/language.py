@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zestline.llm.texts import (Memo, distinct_pieces, keep_texts, keyed_texts, letters_of, spread, sums_between,
-                                text_slices, words_on_lines)
+from zestline.llm.texts import (Memo, distinct_pieces, fit_in_one_task, keep_texts, keyed_texts, letters_of, spread,
+                                sums_between, text_slices, words_on_lines)
 
 UNDETERMINED = "und"
 TABLE_BITS = 17
@@ -156,8 +156,8 @@ def train_language_model(labelled: DataFrame, per_language: int = 100, text_colu
     """Fit the model on whole texts of about ``per_language`` documents of each language.
 
     Documents are drawn by a hash of their id, at a rate that follows from each
-    language's number of documents, so the rows sent to the driver are bounded
-    and the same for any partitioning. Rows without text or label are left out.
+    language's number of documents, so the sample is bounded and the same for
+    any partitioning; the model is fitted to it in one task. Rows without text or label are left out.
     """
     rows = labelled.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
                            F.col(label_column).alias("lang")).where("text is not null and lang is not null")
@@ -166,8 +166,8 @@ def train_language_model(labelled: DataFrame, per_language: int = 100, text_colu
         return fit_language_model([], [])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 30)) / float(1 << 30)
     rate = F.create_map(*[F.lit(x) for lang, count in counts.items() for x in (lang, per_language / count)])
-    sample = rows.where(draw < rate[F.col("lang")]).orderBy("doc_id", "text").limit(2 * per_language * len(counts)).collect()
-    return fit_language_model([row.text for row in sample], [row.lang for row in sample])
+    sample = rows.where(draw < rate[F.col("lang")]).orderBy("doc_id", "text").limit(2 * per_language * len(counts))
+    return fit_in_one_task(sample.select("text", F.col("lang").alias("label")), fit_language_model)
 
 
 class Labeller:
@@ -200,7 +200,6 @@ class Labeller:
         total = np.stack([np.bincount(of_text, posterior[:, k], len(texts)) for k in range(posterior.shape[1])], 1)
         return total / np.maximum(counts, 1)[:, None], counts
 
-
     def label(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's language (its place in the model's list, -1: undetermined), that language's share, all shares."""
         if not self.model.languages:

@@ -7,7 +7,9 @@ and spreads the results back over the texts with array operations.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +58,19 @@ def keep_texts(docs: DataFrame, text_column: str, chooser: Callable[[], Callable
     return docs.mapInArrow(run, docs.schema)
 
 
+def fit_in_one_task(sample: DataFrame, fit: Callable[[list[str], list], Any]) -> Any:
+    """Call ``fit`` with the texts and labels of a bounded sample in one task; only the model reaches the driver."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, labels = [], []
+        for batch in batches:
+            texts += batch.column("text").to_pylist()
+            labels += batch.column("label").to_pylist()
+        yield pa.record_batch([pa.array([pickle.dumps(fit(texts, labels))], pa.binary())], names=["model"])
+
+    fitted = sample.coalesce(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit([], [])  # an empty sample may have no task
+
+
 def distinct_pieces(lists: pa.ListArray) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The distinct strings of a list column, each item's index into them, and the lists' offsets."""
     coded = lists.flatten().dictionary_encode()

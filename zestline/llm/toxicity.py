@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zestline.llm.texts import (Memo, distinct_pieces, keep_texts, keyed_texts, letters_of, text_slices,
-                                words_on_lines)
+from zestline.llm.texts import (Memo, distinct_pieces, fit_in_one_task, keep_texts, keyed_texts, letters_of,
+                                text_slices, words_on_lines)
 
 TABLE_BITS = 20
 THRESHOLD = 0.7
@@ -106,16 +106,16 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = 10_00
                          text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
     """Fit the model on whole texts of at most ``sample`` labelled documents.
 
-    The labelled ids are drawn by hash, the same for any partitioning, and only
-    their documents reach the driver. Rows without a label are left out.
+    The labelled ids are drawn by hash, the same for any partitioning, and the
+    model is fitted in one task. Rows without a label are left out.
     """
     drawn = labels.select(F.col(id_column).cast("long").alias("doc_id"), F.col(label_column).cast("int").alias("label")) \
         .where("doc_id is not null and label is not null").dropDuplicates(["doc_id"]) \
         .orderBy(F.xxhash64("doc_id", F.lit("toxicity sample")), "doc_id").limit(sample)
     # At most ``sample`` pairs of numbers.
-    rows = keyed_texts(docs, id_column, text_column).join(F.broadcast(drawn), "doc_id").where("text is not null") \
-        .orderBy("doc_id", "text").limit(sample).collect()
-    return fit_toxicity_model([row.text for row in rows], [int(row.label > 0) for row in rows])
+    chosen = keyed_texts(docs, id_column, text_column).join(F.broadcast(drawn), "doc_id").where("text is not null") \
+        .orderBy("doc_id", "text").limit(sample)
+    return fit_in_one_task(chosen.select("text", (F.col("label") > 0).cast("int").alias("label")), fit_toxicity_model)
 
 
 class Scorer:
