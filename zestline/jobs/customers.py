@@ -12,6 +12,8 @@ from zestline.plans import insights
 from zestline.plans.checks import current_customer_uniqueness as multiple_current_rows
 from zestline.plans.cleaning import before_load, clean_dataset
 from zestline.plans.customers import LITERAL_SPLIT_LOAD_DATE, customer_history_literal
+from zestline.plans.pipeline import update_customers_silver
+from zestline.sources.bronze import BronzeStore
 
 
 def customer_history_scd2(spark: SparkSession, root: str, lake=None) -> DataFrame:
@@ -20,6 +22,12 @@ def customer_history_scd2(spark: SparkSession, root: str, lake=None) -> DataFram
     return lake_for(spark, lake, "customers").write(history, "silver", "customers")
 
 
+def update_customer_history(spark: SparkSession, root: str, lake=None) -> DataFrame:
+    """Apply newly listed customer files to the stored customer history; returns the stored table."""
+    out = lake_for(spark, lake, "customers")
+    return update_customers_silver(out, BronzeStore(spark, root, out), Inputs(spark, root).table("landing_files"))
+
+
 def _literal(spark: SparkSession, root: str) -> DataFrame:
     bronze = Inputs(spark, root).bronze("customers")
     first = clean_dataset(before_load(bronze, LITERAL_SPLIT_LOAD_DATE), "customers")

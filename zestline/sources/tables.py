@@ -47,7 +47,7 @@ def list_tables(root: str, suffix: str = "") -> list[str]:
     names: list[str] = []
     entries = file_names(SparkSession.active(), root)
     for entry in entries:
-        if entry.startswith(("_", ".")):
+        if entry.startswith("."):
             continue
         name = entry[: -len(".parquet")] if entry.endswith(".parquet") else entry
         if name.endswith(suffix):
