@@ -75,6 +75,15 @@ def normalised(sentence: Column) -> Column:
     return F.regexp_replace(words, "^(?:[0-9]|[a-c]) (?=redistribution|neither)", "")
 
 
+def without_comment_marks(text: Column) -> Column:
+    """The text as it reads outside a source comment: lines of marks alone are blank.
+
+    A copyright line often has no full stop, so a blank line after it ends it.
+    """
+    bare = F.regexp_replace(text, r"(?m)^[^\p{L}\p{N}\n]*+(?:(?:dnl|REM|rem)\b[^\p{L}\p{N}\n]*+)?", "")
+    return F.regexp_replace(bare, r"(?im)^(copyright\b[^.:\n]*[0-9][^.:\n]*)$", "$1\n")
+
+
 # Where a sentence ends. Wrapped licence texts run over line ends; in prose each line may hold a notice.
 SENTENCE_ENDS = {"wrapped": r"(?<=[.:])\s+|\n\s*\n", "lines": r"(?<=[.:])\s+|\n"}
 
@@ -85,7 +94,7 @@ def sentence_sequences(docs: DataFrame) -> DataFrame:
     known = spark.createDataFrame(list(SENTENCES.items()), "sentence string, wording string") \
         .select("sentence", normalised(F.col("wording")).alias("wording"))
     texts = docs.where(F.col("text").rlike(ANCHORS)).withColumn("text_key", F.xxhash64("text"))
-    readings = F.array(*[F.struct(F.lit(name).alias("reading"), F.split("text", ends).alias("sentences"))
+    readings = F.array(*[F.struct(F.lit(name).alias("reading"), F.split(without_comment_marks(F.col("text")), ends).alias("sentences"))
                          for name, ends in SENTENCE_ENDS.items()])
     sentences = texts.select("doc_id", "text_key", F.explode(readings).alias("own")) \
         .select("doc_id", "text_key", "own.reading", F.posexplode("own.sentences").alias("at", "words")) \
