@@ -70,9 +70,12 @@ ANCHORS = "(?i)licen[sc]e|permi|redistribut|copyright"
 
 
 def normalised(sentence: Column) -> Column:
-    """Lower-cased letters and digits with single spaces, without a list marker in front."""
+    """Lower-cased letters and digits with single spaces, without a list marker in front.
+
+    "This program is free software" goes too: a colon or a semicolon may follow it, and a colon ends a sentence.
+    """
     words = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
-    return F.regexp_replace(words, "^(?:[0-9]|[a-c]) (?=redistribution|neither)", "")
+    return F.regexp_replace(words, "^(?:[0-9]|[a-c]) (?=redistribution|neither)|^.* is free software (?=you can )", "")
 
 
 def without_comment_marks(text: Column) -> Column:
