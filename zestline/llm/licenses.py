@@ -87,25 +87,26 @@ def without_comment_marks(text: Column) -> Column:
     return F.regexp_replace(bare, r"(?im)^(copyright\b[^.:\n]*[0-9][^.:\n]*)$", "$1\n")
 
 
-# Where a sentence ends. Wrapped licence texts run over line ends; in prose each line may hold a notice.
-SENTENCE_ENDS = {"wrapped": r"(?<=[.:])\s+|\n\s*\n", "lines": r"(?<=[.:])\s+|\n"}
-
-
-def sentence_sequences(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, reading, found): the known sentences of each text in order, as ``|a|b|``."""
-    spark = docs.sparkSession
-    known = spark.createDataFrame(list(SENTENCES.items()), "sentence string, wording string") \
-        .select("sentence", normalised(F.col("wording")).alias("wording"))
-    texts = docs.where(F.col("text").rlike(ANCHORS)).withColumn("text_key", F.xxhash64("text"))
-    readings = F.array(*[F.struct(F.lit(name).alias("reading"), F.split(without_comment_marks(F.col("text")), ends).alias("sentences"))
-                         for name, ends in SENTENCE_ENDS.items()])
-    sentences = texts.select("doc_id", "text_key", F.explode(readings).alias("own")) \
-        .select("doc_id", "text_key", "own.reading", F.posexplode("own.sentences").alias("at", "words")) \
-        .where(F.col("words").rlike(ANCHORS)).withColumn("wording", normalised(F.col("words")))
-    # The known sentences are the constant above.
-    found = sentences.join(F.broadcast(known), "wording").groupBy("doc_id", "text_key", "reading") \
-        .agg(F.array_sort(F.collect_set(F.struct("at", "sentence"))).alias("found"))
-    return found.withColumn("found", F.concat(F.lit("|"), F.array_join("found.sentence", "|"), F.lit("|")))
+def known_sentences(text: Column) -> Column:
+    """The identifiers of a text's known sentences, in order.
+
+    Wrapped licence texts run over line ends; in prose each line may hold a
+    notice, so the lines of an unknown sentence are looked up too.
+    """
+    names = F.create_map(*[part for name, wording in SENTENCES.items()
+                           for part in (normalised(F.lit(wording)), F.array(F.lit(name)))])
+    sentences = F.filter(F.split(without_comment_marks(text), r"(?<=[.:])\s+|\n\s*\n"), lambda words: words.rlike(ANCHORS))
+    return F.array_compact(F.flatten(F.transform(sentences, lambda words: F.coalesce(
+        F.try_element_at(names, normalised(words)),
+        F.transform(F.split(words, "\n"), lambda line: F.get(F.try_element_at(names, normalised(line)), F.lit(0)))))))
+
+
+def stated_licenses(found: Column) -> Column:
+    """The longest rule that matches at each place of a sequence of sentence identifiers, each rule once."""
+    rules = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, rule)).alias("sentences"))
+                      for name, rule in sorted(RULES, key=lambda rule: -len(rule[1]))])
+    return F.array_distinct(F.array_compact(F.transform(found, lambda _, at: F.get(F.filter(
+        rules, lambda rule: F.slice(found, at + 1, F.size(rule["sentences"])) == rule["sentences"]), F.lit(0)))))
 
 
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -113,19 +114,12 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     Returns one row for each document and licence: doc_id, license (SPDX name)
     and sentences (the identifiers of the rule that matched). Where rules start
-    with the same sentence, the longest that matches counts, so a three-clause
-    text is not a two-clause one too. Documents without a known licence, and so
-    NULL and empty texts, give no row; repeated rows give theirs once.
+    with the same sentence, the longest that matches there counts, so a
+    three-clause text is not a two-clause one too, and a document that holds both
+    texts gives both. Documents without a known licence, and so NULL and empty
+    texts, give no row; repeated rows give theirs once.
     """
-    spark = docs.sparkSession
-    rules = spark.createDataFrame([(name, rule, len(rule), rule[0], f"|{'|'.join(rule)}|") for name, rule in RULES],
-                                  "license string, sentences array<string>, size int, first string, rule string")
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    found = sentence_sequences(texts)
-    starts = found.withColumn("first", F.explode(F.array_distinct(F.split(F.trim("found", F.lit("|")), r"\|"))))
-    # The rules are the constant above.
-    matched = starts.join(F.broadcast(rules), "first").where(F.expr("instr(found, rule) > 0"))
-    best = matched.groupBy("doc_id", "text_key", "first").agg(
-        F.max(F.struct("size", "license", "sentences")).alias("best"))
-    return best.select("doc_id", "best.license", "best.sentences").groupBy("doc_id", "license") \
-        .agg(F.max("sentences").alias("sentences"))
+    found = texts.where(F.col("text").rlike(ANCHORS)).select("doc_id", known_sentences(F.col("text")).alias("found"))
+    return found.select("doc_id", F.explode(stated_licenses(F.col("found"))).alias("own")) \
+        .groupBy("doc_id", "own.license").agg(F.max("own.sentences").alias("sentences"))
