@@ -12,6 +12,7 @@ from zestline.operators import profiling
 from zestline.plans import insights, supply
 from zestline.plans.cleaning import clean_dataset
 from zestline.plans.datasets import DATASETS
+from zestline.sources.tables import Lake
 
 SALES = "customer_id long, flavour_id long, quantity_liters long, transaction_date timestamp_ntz, amount_dollar double"
 
@@ -98,6 +99,17 @@ def test_quartiles_do_not_depend_on_shuffle_reuse(spark, data_dir):
         assert quartiles == pytest.approx(tuple(exact))
 
 
+def test_sales_are_split_into_quarantined_and_unchanged_lines(spark, data_dir, lake_dir):
+    folder = f"{data_dir}/sf0.001"
+    quarantined = loading.sales_quarantine(spark, folder, lake_dir)
+    usable = Lake(spark, lake_dir).read("reports", "usable_sales")
+    line = ["load_date", "source_file", "source_row"]
+    bronze = Inputs(spark, folder).bronze("salestransactions")
+    expected = bronze.join(quarantined, line, "left_anti").select(bronze.columns)
+    assert usable.columns == bronze.columns and usable.count() + quarantined.count() == bronze.count()
+    assert 0 < usable.count() == expected.count() and usable.exceptAll(expected).isEmpty()
+
+
 def test_a_session_with_a_lasting_lake_skips_loaded_files(spark, data_dir, lake_dir):
     spark.conf.set("zestline.lake.dir", lake_dir)
     try:
