@@ -115,9 +115,10 @@ def test_components_chain_through_shared_names(spark):
 
 def test_segments_assign_every_buyer_to_its_nearest_centre(spark, folder):
     seg = analysis.customer_segments(spark, folder).toPandas()
-    buyers = Inputs(spark, folder).sales().where(F.col("customer_id").isNotNull()).select(
-        "customer_id").distinct().count()
-    assert len(seg) == buyers and seg.customer_id.is_unique
+    sold = Inputs(spark, folder).sales().select("customer_id").where("customer_id is not null").distinct()
+    buyers = sold.join(Inputs(spark, folder).current_customers(), "customer_id", "left_semi")
+    assert buyers.count() < sold.count()  # some sales name customers without a record
+    assert set(seg.customer_id) == {row.customer_id for row in buyers.collect()} and seg.customer_id.is_unique
     features = ["total_dollars", "total_liters", "baskets", "flavours", "top_flavour_share"]
     x = seg[features].to_numpy(dtype=float)
     z = (x - x.mean(axis=0)) / np.where(x.std(axis=0, ddof=1) > 0, x.std(axis=0, ddof=1), 1)
@@ -136,6 +137,8 @@ def test_recommendations_are_new_ranked_flavours(spark, folder):
         "customer_id", "flavour_id").distinct().toPandas()
     overlap = recs.merge(bought, on=["customer_id", "flavour_id"])
     assert overlap.empty
+    current = {row.customer_id for row in Inputs(spark, folder).current_customers().select("customer_id").collect()}
+    assert set(recs.customer_id) <= current
     assert recs.groupby("customer_id")["rank"].apply(lambda r: sorted(r) == list(range(1, len(r) + 1))).all()
     assert (recs.groupby("customer_id").size() <= 5).all()
     ordered = recs.sort_values(["customer_id", "rank"])

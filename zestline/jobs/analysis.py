@@ -74,14 +74,19 @@ def flavour_frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
                              per_thousand=ITEMSET_SUPPORT_PER_THOUSAND)
 
 
+def current_customer_sales(inputs: Inputs) -> DataFrame:
+    """The sales lines of current customers; ids without a customer record are left out."""
+    return sales_lines(inputs.sales()).join(inputs.current_customers(), "customer_id", "left_semi")
+
+
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Customers clustered into consumption segments."""
-    return segments.customer_segments(sales_lines(Inputs(spark, root).sales()))
+    """Current customers clustered into consumption segments."""
+    return segments.customer_segments(current_customer_sales(Inputs(spark, root)))
 
 
 def flavour_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """Flavours to offer each customer, from customers with similar tastes."""
-    return segments.flavour_recommendations(sales_lines(Inputs(spark, root).sales()))
+    """Flavours to offer each current customer, from customers with similar tastes."""
+    return segments.flavour_recommendations(current_customer_sales(Inputs(spark, root)))
 
 
 def customer_retention_by_cohort(spark: SparkSession, root: str) -> DataFrame:
