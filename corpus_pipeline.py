@@ -9,6 +9,7 @@ it again, so a lost executor repeats one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zestline.llm import language, near_duplicates, packing, toxicity
 from zestline.llm.vocabulary import tokenizer_file
@@ -31,9 +32,16 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate group."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of every near-duplicate group.
+
+    Rows that repeat an id and its text stay once. A row without an id is a
+    document of its own that comes after all documents with one.
+    """
+    late = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)  # above any real id, equal for equal texts
+    keyed = docs.withColumn("own_id", F.coalesce("doc_id", late))
+    copies = near_duplicates.near_duplicates(keyed, "own_id").where("not kept") \
+        .select(F.col("doc_id").alias("own_id"))
+    return keyed.join(copies, "own_id", "left_anti").dropDuplicates(["own_id", "text"]).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
