@@ -14,16 +14,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zestline.llm.texts import (Memo, distinct_pieces, fit_in_one_task, keep_texts, keyed_texts, letters_of, spread,
+from zestline.llm.texts import (BETWEEN_WORDS, Memo, distinct_pieces, fit_in_one_task, keep_texts, keyed_texts, letters_of, spread,
                                 sums_between, text_slices, words_on_lines)
 
 UNDETERMINED = "und"
 TABLE_BITS = 17
 GRAMS = (2, 3, 4)  # with the marks at a word's ends these include affixes of up to three letters
-CHAIN_WORDS = 1000  # longer lines are labelled in chains of so many words
+CHAIN_WORDS = 1000  # longer lines are labelled in chains of so many words ...
+CONTEXT_WORDS = 100  # ... which are read with so many words more on either side
+KNOWN_WORDS = 300_000  # whose scores a task keeps
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -111,7 +114,7 @@ def fit_language_model(texts: list[str], labels: list[str], steps: int = 12, rat
     language where two lines meet and the transitions are learned from that.
     """
     languages = sorted(set(labels))
-    lines = [([word for piece in line.split() if (word := letters_of(piece))], languages.index(label))
+    lines = [([word for piece in regex.split(BETWEEN_WORDS, line) if (word := letters_of(piece))], languages.index(label))
              for text, label in zip(texts, labels) for line in text.split("\n")]
     lines = [line for line in lines if line[0]]
     order = np.random.default_rng(7).permutation(len(lines))
@@ -174,15 +177,31 @@ class Labeller:
     """Labels texts with one model; scores of words already seen are kept."""
 
     def __init__(self, model: LanguageModel):
-        self.model, self.known = model, Memo()
+        self.model, self.known = model, Memo(KNOWN_WORDS)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        self.known.room_for(len(words))
+        self.known.room_for(len(words), sum(map(len, words)))
         new = list({word for word in words if word not in self.known})
         if new:
             self.known.update(zip(new, map(np.ndarray.tobytes, self.model.scores(WordFeatures(new)))))
         return np.frombuffer(b"".join([self.known[word] for word in words]), np.float32).reshape(len(words), -1)
 
+    def line_posteriors(self, scores: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Each word's language probabilities, given where lines start and how many words they have.
+
+        A long line is cut into chains that overlap. What lies beyond the
+        overlap has no influence worth speaking of, so the cuts do not show.
+        """
+        parts = -(-sizes // CHAIN_WORDS)
+        line, end = np.repeat(starts, parts), np.repeat(starts + sizes, parts)
+        first = line + spread(np.zeros_like(parts), parts) * CHAIN_WORDS
+        last = np.minimum(first + CHAIN_WORDS, end)
+        begin = np.maximum(first - CONTEXT_WORDS, line)
+        lengths = np.minimum(last + CONTEXT_WORDS, end) - begin
+        at = spread(begin, lengths)
+        posterior, _ = word_posteriors(scores[at], np.concatenate([[0], np.cumsum(lengths)]), self.model.transitions)
+        return posterior[(at >= np.repeat(first, lengths)) & (at < np.repeat(last, lengths))]
+
     def shares(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's share of words per language, and its number of words with letters."""
         pieces, codes, offsets = distinct_pieces(words_on_lines(texts))
@@ -193,9 +212,7 @@ class Labeller:
         line = np.cumsum(breaks)[spelled] + of_text
         starts = np.flatnonzero(np.diff(line, prepend=-1))
         sizes = np.diff(np.append(starts, len(line)))
-        parts = -(-sizes // CHAIN_WORDS)
-        chains = np.append(np.repeat(starts, parts) + spread(np.zeros_like(parts), parts) * CHAIN_WORDS, len(line))
-        posterior, _ = word_posteriors(self.word_scores(words)[codes[spelled]], chains, self.model.transitions)
+        posterior = self.line_posteriors(self.word_scores(words)[codes[spelled]], starts, sizes)
         counts = np.bincount(of_text, minlength=len(texts))
         total = np.stack([np.bincount(of_text, posterior[:, k], len(texts)) for k in range(posterior.shape[1])], 1)
         return total / np.maximum(counts, 1)[:, None], counts
@@ -216,7 +233,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel,
     Returns (doc_id, lang_pred, score, shares): score is the share of words in
     that language, shares has all of them. A text that is NULL or has no letter
     is ``und`` with score 0. Equal shares go to the first language in
-    alphabetical order. One row per input row, also for repeated rows.
+    alphabetical order. One row per input row, also for repeated rows; an empty
+    table gives none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     languages = np.array([*model.languages, UNDETERMINED], dtype=object)

@@ -67,7 +67,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_key, values): ``set_key`` is equal for equal sets only."""
+    """(doc_id, text_key, n_shingles, set_key, values): ``set_key`` is equal for equal sets only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
@@ -87,12 +87,13 @@ def signatures(docs: DataFrame) -> DataFrame:
             flat = pa.array(values.reshape(-1).view(np.int32))
             raw = keys.tobytes()
             yield pa.record_batch([
-                batch.column("doc_id"), pa.array(sizes),
+                batch.column("doc_id"), batch.column("text_key"), pa.array(sizes),
                 pa.array([raw[16 * i:16 * i + 16] for i in range(len(texts))], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * HASHES), flat)],
-                names=["doc_id", "n_shingles", "set_key", "values"])
+                names=["doc_id", "text_key", "n_shingles", "set_key", "values"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key binary, values array<int>")
+    return docs.withColumn("text_key", F.xxhash64("text")) \
+        .mapInArrow(run, "doc_id long, text_key long, n_shingles long, set_key binary, values array<int>")
 
 
 def _order(k: int) -> Column:
@@ -238,10 +239,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Two documents are linked when their sets of distinct five-word shingles are
     at least 0.75 alike. Returns one row per input row: doc_id, n_shingles,
-    component_id (the smallest id reachable over links, itself included) and
-    kept (whether that is the document itself). Equal sets are one node of the
-    link graph, however many documents share them. A document without text or
-    words has no shingles and is linked with nothing; an empty table gives no
+    component_id (the smallest id reachable over links, itself included), kept
+    (whether that is the document itself) and text_key (``xxhash64`` of the
+    text, which tells rows that repeat an id apart). Equal sets are one node of
+    the link graph, however many documents share them. A document without text
+    or words has no shingles and is linked with nothing; an empty table gives no
     rows. Rows that repeat an id count as texts of one document, and a row without
     an id is in no group of its own.
     """
@@ -253,7 +255,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sets = sets.checkpoint()
     members = regions(sets).select("region", "doc_id")
     crowded = members.join(members.groupBy("region").count().where("count > 1"), "region").select("doc_id").distinct()
-    texts = docs.join(crowded.hint("shuffle_hash"), "doc_id", "left_semi").checkpoint()
+    texts = docs.join(crowded, "doc_id", "left_semi").checkpoint()
     sets = sets.join(texts.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
 
     sets = _joined(sets.withColumn("component", F.col("doc_id")), confirmed(sorted_neighbours(sets), texts))
@@ -264,6 +266,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = signed.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     labels = classes.join(sets.select(F.col("doc_id").alias("first_id"), "component"), "first_id", "left") \
         .select("set_key", F.coalesce("component", "first_id").alias("component_id"))
-    found = signed.select("doc_id", "n_shingles", "set_key").join(labels, "set_key")
+    found = signed.select("doc_id", "text_key", "n_shingles", "set_key").join(labels, "set_key")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"),
+                        "text_key")

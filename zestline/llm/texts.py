@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
 MEMO_ENTRIES = 800_000
+MEMO_LETTERS = 50_000_000
+BETWEEN_WORDS = r"[^\p{L}\p{M}\n]+"
 
 
 def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -46,16 +48,16 @@ def keep_texts(docs: DataFrame, text_column: str, chooser: Callable[[], Callable
     """The rows, with all their columns, whose text is chosen; nothing is shuffled.
 
     ``chooser`` is called once a task and gives the function from texts (NULL:
-    empty) to booleans.
+    empty) to booleans. Only the texts go to Python, and one boolean each comes back.
     """
-    place = docs.columns.index(text_column)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         chosen = chooser()
-        for batch, texts in text_slices(batches, place):
-            yield batch.filter(pa.array(chosen(texts), pa.bool_()))
+        for column in columns:
+            batch = pa.record_batch([column], names=["text"])
+            found = [chosen(texts) for _, texts in text_slices(iter([batch]))]
+            yield pa.array(np.concatenate(found) if found else [], pa.bool_())
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(F.arrow_udf(run, "boolean")(F.col(text_column).cast("string")))
 
 
 def fit_in_one_task(sample: DataFrame, fit: Callable[[list[str], list], Any]) -> Any:
@@ -93,18 +95,28 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def words_on_lines(texts: pa.Array) -> pa.ListArray:
-    """Texts split at spaces and line feeds; each line feed stays as an item of its own."""
-    return pc.split_pattern(pc.replace_substring(texts, "\n", " \n "), " ")
+    """Texts split at everything that is no letter; each line feed stays as an item of its own.
+
+    Marks that belong to a letter, such as combining accents, do not split a word.
+    """
+    return pc.split_pattern(pc.replace_substring(pc.replace_substring_regex(texts, BETWEEN_WORDS, " "), "\n", " \n "), " ")
 
 
 def letters_of(piece: str) -> str:
-    """The lower-cased letters of a piece, without digits, marks and white space."""
+    """The lower-cased letters of a piece, without marks and white space."""
     return piece.lower() if piece.isalpha() else "".join(filter(str.isalpha, piece)).lower()
 
 
 class Memo(dict):
     """Results already computed in this worker; emptied when full, so its memory is bounded."""
 
-    def room_for(self, more: int) -> None:
-        if len(self) + more > MEMO_ENTRIES:
+    def __init__(self, entries: int = MEMO_ENTRIES):
+        super().__init__()
+        self.entries, self.letters = entries, 0
+
+    def room_for(self, more: int, letters: int = 0) -> None:
+        """Make room for ``more`` entries whose keys have so many letters together."""
+        self.letters += letters
+        if len(self) + more > self.entries or self.letters > MEMO_LETTERS:
             self.clear()
+            self.letters = letters

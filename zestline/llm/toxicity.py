@@ -21,6 +21,7 @@ from zestline.llm.texts import (Memo, distinct_pieces, fit_in_one_task, keep_tex
                                 text_slices, words_on_lines)
 
 TABLE_BITS = 20
+KNOWN_WORDS = 300_000  # whose hashes a task keeps
 THRESHOLD = 0.7
 PAIR, SKIP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -38,10 +39,10 @@ class TextFeatures:
     """Hashes the features of texts; hashes of pieces already seen are kept."""
 
     def __init__(self):
-        self.known = Memo()
+        self.known = Memo(KNOWN_WORDS)
 
     def hashes(self, pieces: list[str]) -> np.ndarray:
-        self.known.room_for(len(pieces))
+        self.known.room_for(len(pieces), sum(map(len, pieces)))
         for piece in pieces:
             if piece not in self.known:
                 word = letters_of(piece)
