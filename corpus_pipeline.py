@@ -34,14 +34,17 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of every near-duplicate group.
 
-    Rows that repeat an id and its text stay once. A row without an id is a
+    Rows that repeat an id and its text stay once; rows that repeat an id with
+    another text are judged each by its own text. A row without an id is a
     document of its own that comes after all documents with one.
     """
     late = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)  # above any real id, equal for equal texts
-    keyed = docs.withColumn("own_id", F.coalesce("doc_id", late))
-    copies = near_duplicates.near_duplicates(keyed, "own_id").where("not kept") \
-        .select(F.col("doc_id").alias("own_id"))
-    return keyed.join(copies, "own_id", "left_anti").dropDuplicates(["own_id", "text"]).select(docs.columns)
+    # The row travels as one column, so no column of the table can clash with the keys.
+    keyed = docs.select(F.coalesce("doc_id", late).alias("own_id"), F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
+    found = near_duplicates.near_duplicates(keyed.select("own_id", "row.text"), "own_id")
+    copies = found.where("not kept").select(F.col("doc_id").alias("own_id"), "text_key").distinct()
+    key = ["own_id", "text_key"]
+    return keyed.join(copies, key, "left_anti").dropDuplicates(key).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
