@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zestline.llm import (bpe_codec, chat_snapshots, chunk_prints, language, licenses, near_duplicates, packing, search,
-                          token_counts, toxicity)
+from zestline.llm import (bpe_codec, chat_snapshots, chunk_prints, language, licenses, near_duplicates, neighbours, packing,
+                          resampling, search, token_counts, toxicity, whitening)
 from zestline.llm.vocabulary import tokenizer_file
 
 
@@ -75,3 +75,18 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that documents state."""
     return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the first 32 principal components, whitened."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they resemble the benchmark's texts."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every embedding whose id is divisible by 100."""
+    return neighbours.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -106,7 +106,7 @@ def word_posteriors(scores: np.ndarray, offsets: np.ndarray, transitions: np.nda
     return posterior, (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
 
 
-def fit_language_model(texts: list[str], labels: list[str], steps: int = 12, rate: float = 0.5,
+def fit_language_model(texts: list[str] | pa.Array, labels: list[str], steps: int = 12, rate: float = 0.5,
                        frequent: int = 5, decay: float = 1e-6) -> LanguageModel:
     """Fit the field to labelled texts, every word taking its text's language.
 
@@ -115,17 +115,16 @@ def fit_language_model(texts: list[str], labels: list[str], steps: int = 12, rat
     """
     languages = sorted(set(labels))
     lines = [([word for piece in regex.split(BETWEEN_WORDS, line) if (word := letters_of(piece))], languages.index(label))
-             for text, label in zip(texts, labels) for line in text.split("\n")]
+             for text, label in zip(pa.array(texts, pa.string()).to_pylist(), labels) for line in text.split("\n")]
     lines = [line for line in lines if line[0]]
     order = np.random.default_rng(7).permutation(len(lines))
     lines = [lines[i] for i in order]
-    words, codes = np.unique(np.array([word for own, _ in lines for word in own], dtype=object).astype(str)
-                             if lines else np.array([], str), return_inverse=True)
+    words, codes, _ = distinct_pieces(pa.array([own for own, _ in lines], pa.list_(pa.string())))
     sizes = np.array([len(own) for own, _ in lines], np.int64)
     truth = np.repeat(np.array([label for _, label in lines], np.int64), sizes)
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     offsets = np.unique(np.concatenate([offsets[::2], offsets[-1:]]))
-    feats = WordFeatures(words.tolist())
+    feats = WordFeatures(words)
     lexicon = np.unique(feats.hashes[np.bincount(codes, minlength=len(words)) >= frequent])
     count = len(languages)
     model = LanguageModel(languages, np.zeros((1 << TABLE_BITS, count), np.float32), lexicon,

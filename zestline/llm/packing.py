@@ -24,7 +24,8 @@ from zestline.llm.texts import Memo, distinct_pieces, keyed_texts, spread, text_
 from zestline.llm.vocabulary import PLAIN_WORD, vocabulary
 from zestline.session import ensure_checkpoint_dir
 
-WORDS_AT_ONCE = 64
+WORDS_AT_ONCE, TEXTS_AT_ONCE = 64, 200
+KNOWN_WORDS = 250_000  # whose ids a Python worker keeps
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, place long"
 SLOTS = "length long, first long, last long, sequence long, offset long"
 
@@ -34,12 +35,14 @@ class WordIds:
 
     def __init__(self, file_text: str):
         vocab = vocabulary(file_text)
-        self.tokenizer, self.ids = vocab.tokenizer, Memo()
+        self.tokenizer, self.ids = vocab.tokenizer, Memo(KNOWN_WORDS)
         self.ends_word = np.zeros(max(vocab.ids.values()) + 1, bool)
         self.ends_word[[i for token, i in vocab.ids.items() if token.endswith(vocab.suffix)]] = True
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """Few texts at once: what the library returns takes far more room than their ids."""
+        return [np.array(found.ids, "<u4") for at in range(0, len(texts), TEXTS_AT_ONCE)
+                for found in self.tokenizer.encode_batch_fast(texts[at:at + TEXTS_AT_ONCE], add_special_tokens=False)]
 
     def learn(self, words: list[str]) -> None:
         """Encode words of letters or of marks alone: many in one text, told apart by their last tokens."""

@@ -33,7 +33,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str | int = "text",
                 limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Cut batches where their texts pass ``limit`` bytes; yield each cut and its texts (NULL: empty).
 
-    One text longer than the limit forms a slice of its own.
+    One text longer than the limit forms a slice of its own. Spark uses a Python
+    worker for many tasks, so memory that Arrow keeps goes back to the system at the end.
     """
     for batch in batches:
         texts = pc.fill_null(batch.column(column), "")
@@ -42,6 +43,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str | int = "text",
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start), texts.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def keep_texts(docs: DataFrame, text_column: str, chooser: Callable[[], Callable[[pa.Array], np.ndarray]]) -> DataFrame:
@@ -54,23 +56,23 @@ def keep_texts(docs: DataFrame, text_column: str, chooser: Callable[[], Callable
         chosen = chooser()
         for column in columns:
             batch = pa.record_batch([column], names=["text"])
-            found = [chosen(texts) for _, texts in text_slices(iter([batch]))]
+            found = [chosen(texts) for _, texts in text_slices(iter([batch]), limit=SLICE_BYTES // 2)]
             yield pa.array(np.concatenate(found) if found else [], pa.bool_())
 
     return docs.where(F.arrow_udf(run, "boolean")(F.col(text_column).cast("string")))
 
 
-def fit_in_one_task(sample: DataFrame, fit: Callable[[list[str], list], Any]) -> Any:
+def fit_in_one_task(sample: DataFrame, fit: Callable[[pa.Array, list], Any]) -> Any:
     """Call ``fit`` with the texts and labels of a bounded sample in one task; only the model reaches the driver."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, labels = [], []
+        texts, labels = [pa.array([], pa.string())], []
         for batch in batches:
-            texts += batch.column("text").to_pylist()
+            texts.append(batch.column("text").cast(pa.string()))
             labels += batch.column("label").to_pylist()
-        yield pa.record_batch([pa.array([pickle.dumps(fit(texts, labels))], pa.binary())], names=["model"])
+        yield pa.record_batch([pa.array([pickle.dumps(fit(pa.concat_arrays(texts), labels))], pa.binary())], names=["model"])
 
     fitted = sample.coalesce(1).mapInArrow(run, "model binary").collect()
-    return pickle.loads(fitted[0].model) if fitted else fit([], [])  # an empty sample may have no task
+    return pickle.loads(fitted[0].model) if fitted else fit(pa.array([], pa.string()), [])  # an empty sample may have no task
 
 
 def distinct_pieces(lists: pa.ListArray) -> tuple[list[str], np.ndarray, np.ndarray]:

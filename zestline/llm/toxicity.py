@@ -63,7 +63,7 @@ class TextFeatures:
         return np.concatenate([x[0] for x in found]), (hashed >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
-def fit_toxicity_model(texts: list[str], labels: list[int], updates: int = 30_000, alpha: float = 3.0,
+def fit_toxicity_model(texts: list[str] | pa.Array, labels: list[int], updates: int = 30_000, alpha: float = 3.0,
                        beta: float = 1.0, l1: float = 6.0, l2: float = 0.1, support: int = 5) -> ToxicityModel:
     """Fit by follow-the-regularised-leader, one text after the other.
 
@@ -74,15 +74,20 @@ def fit_toxicity_model(texts: list[str], labels: list[int], updates: int = 30_00
     of fewer than ``support`` texts are left out from the start.
     """
     size = 1 << TABLE_BITS
+    texts = pa.array(texts, pa.string())
     pull, squares = np.zeros(size + 1), np.zeros(size + 1)  # the last place is the constant term
-    own, reader, texts_with = [], TextFeatures(), np.zeros(size, np.int32)
+    parts, counts, reader, texts_with = [], [], TextFeatures(), np.zeros(size, np.int32)
     for start in range(0, len(texts), 100):  # few texts at once: their features with repeats take far more room
-        owner, slots = reader.features(pa.array(texts[start:start + 100], pa.string()))
+        some = texts.slice(start, 100)
+        owner, slots = reader.features(some)
         keys = np.unique(owner * size + slots)
-        bounds = np.searchsorted(keys, np.arange(len(texts[start:start + 100]) + 1) * size)
-        own += [(keys[a:b] % size).astype(np.int32) for a, b in zip(bounds, bounds[1:])]
-        texts_with += np.bincount(keys % size, minlength=size).astype(np.int32)
-    own = [np.append(slots[texts_with[slots] >= support], size) for slots in own]
+        parts.append((keys % size).astype(np.int32))
+        counts.append(np.bincount(keys // size, minlength=len(some)))
+        texts_with += np.bincount(parts[-1], minlength=size).astype(np.int32)
+    common = [texts_with[part] >= support for part in parts]
+    slots = np.concatenate([np.zeros(0, np.int32), *[part[kept] for part, kept in zip(parts, common)]])
+    left = [np.bincount(np.repeat(np.arange(len(own)), own)[kept], minlength=len(own)) for own, kept in zip(counts, common)]
+    bounds = np.cumsum(np.concatenate([np.zeros(1, np.int64), *left]))
 
     def weight(at: np.ndarray) -> np.ndarray:
         free = np.where(at == size, 0.0, l1)
@@ -92,7 +97,7 @@ def fit_toxicity_model(texts: list[str], labels: list[int], updates: int = 30_00
     order = np.random.default_rng(11)
     for _ in range(max(2, -(-updates // len(texts))) if texts else 0):
         for text in order.permutation(len(texts)):
-            at = own[text]
+            at = np.append(slots[bounds[text]:bounds[text + 1]], size)
             now = weight(at)
             error = 1 / (1 + np.exp(-np.clip(now.sum(), -35, 35))) - labels[text]
             grown = squares[at] + error ** 2
