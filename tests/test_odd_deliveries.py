@@ -13,7 +13,6 @@ from zestline.plans.ingest import ingest
 from zestline.sources.bronze import BronzeStore
 from zestline.sources.tables import Lake
 from zestline.streaming import pipelines
-from zestline.streaming.state import VersionedTable
 
 LINEAGE = ("20240105", "20240105", "1", "f.csv", 1)
 
@@ -50,16 +49,50 @@ def test_a_delivery_day_in_two_batches_keeps_all_customers(spark, lake_dir):
     lake = Lake(spark, lake_dir)
     stream = pipelines.folder_stream(spark, f"{source}/in", spark.read.parquet(f"{source}/in").schema, 1)
     pipelines.start_customer_history(stream, lake, f"{source}/ck").awaitTermination()
-    history = VersionedTable(lake, "silver_stream", "customer_history").latest()
+    history = lake.read("silver_stream", "customer_history")
     assert {row.customer_id for row in history.where("is_current").collect()} == {1, 2}
 
 
-def test_half_written_versions_are_not_read(spark, lake_dir):
-    table = VersionedTable(Lake(spark, lake_dir), "silver_stream", "t")
-    table.write(spark.range(3), 0)
-    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.base}/batch=1")
-    assert not table.exists(1)
-    assert table.latest().count() == 3
+def unfinished(frame, path):
+    """Write data files without Spark's mark of a finished write, as a crash leaves them."""
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+
+
+def test_what_a_crashed_write_leaves_is_ignored(spark, lake_dir):
+    lake = Lake(spark, lake_dir)
+    unfinished(spark.range(9), f"{lake_dir}/silver/t/v=1")
+    assert lake.read("silver", "t") is None and not lake.exists("silver", "t")
+    assert lake.append(spark.range(2), "silver", "t").count() == 2
+    unfinished(spark.range(5), f"{lake_dir}/silver/t/add=3")
+    assert lake.append(spark.range(1), "silver", "t").count() == 3
+    unfinished(spark.range(5), f"{lake_dir}/silver/t/v=5")
+    assert lake.read("silver", "t").count() == 3
+    assert lake.write(spark.range(7), "silver", "t").count() == 7
+
+
+def test_only_touched_parts_are_written(spark, lake_dir):
+    lake = Lake(spark, lake_dir)
+    union = lambda stored, new: stored.unionByName(new)
+    part = F.col("id") % 8
+    lake.merge_parts(spark.range(80), "silver", "t", "bucket_of_8", part, union)
+    before = lake.parts("silver", "t")
+    assert lake.merge_parts(spark.createDataFrame([(3,), (11,), (4,)], "id long"), "silver", "t", "bucket_of_8", part, union).count() == 83
+    after = lake.parts("silver", "t")
+    assert {name for name in after if after[name] != before[name]} == {"bucket_of_8=3", "bucket_of_8=4"}
+    assert lake.read("silver", "t").columns == ["id"]
+
+
+def test_a_load_after_a_crashed_one_loads_every_file_once(spark, lake_dir):
+    # A made-up delivery.
+    body = b"flavour_id,name,flavour_family\n1,Mint,Herb\n"
+    files = spark.createDataFrame([("landing/20240105/Flavours_20240105_1.csv", datetime.datetime(2024, 1, 5), len(body), bytearray(body))],
+                                  "path string, modification_time timestamp_ntz, length bigint, content binary")
+    unfinished(spark.range(5), f"{lake_dir}/bronze/flavours_bronze/add=1")
+    store = BronzeStore(spark, None, Lake(spark, lake_dir))
+    assert store.tables() == []
+    assert [row.status for row in ingest(store, files).collect()] == ["loaded"]
+    assert [row.status for row in ingest(store, files).collect()] == ["skipped"]
+    assert store.read("flavours_bronze").count() == 1
 
 
 def test_rules_hold_for_their_own_dataset_only(spark):

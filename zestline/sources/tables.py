@@ -7,8 +7,9 @@ Delivered tables sit in one folder as ``<name>.parquet``. Maintained tables
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from zestline.session import new_run_dir
 
@@ -37,11 +38,6 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Parquet folder was written to its end (Spark marks that with a file)."""
-    return "_SUCCESS" in file_names(spark, folder)
-
-
 def list_tables(root: str, suffix: str = "") -> list[str]:
     """Names of the tables in a folder whose name ends with ``suffix``; no data is read."""
     names: list[str] = []
@@ -58,17 +54,19 @@ def list_tables(root: str, suffix: str = "") -> list[str]:
 class Lake:
     """Parquet tables under one shared folder, grouped by layer.
 
-    A table written through :meth:`write` is a series of complete versions,
-    ``<layer>/<name>/v=<n>``; readers take the newest version that has
-    Spark's success marker. Replacing a table therefore never deletes the
-    rows it is computed from, and a job that dies mid-write leaves the
-    previous version in place. ``write`` returns the stored table, so callers
-    continue from stored rows instead of recomputing the plan. No version is
-    deleted here, so views and running queries that read one stay valid.
+    Every write fills a numbered folder of its own below ``<layer>/<name>`` and counts
+    from the moment Spark marks that folder as finished. So a table can be computed
+    from itself, readers never see half a write, and what a crash leaves behind is
+    ignored. A folder ``v=<n>`` holds a whole table, ``add=<n>`` further rows, and
+    ``part=<n>`` the new contents of those parts (partition folders) that it names.
+    There is one writer at a time for each table. No folder is deleted here, so
+    running queries keep what they read.
+
+    Writes are numbered one after the other unless the caller numbers them: a stream
+    gives each micro-batch's number, so a batch that runs again replaces what it wrote.
+    :meth:`publish` makes a table selectable by name; its view moves along with every write.
     """
 
-    VERSION = "v="
-
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
@@ -81,46 +79,101 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.location}/{layer}/{name}"
 
-    def _versions(self, layer: str, name: str) -> list[int]:
-        found = []
-        for entry in list_tables(self.path(layer, name)):
-            if entry.startswith(self.VERSION):
-                try:
-                    found.append(int(entry[len(self.VERSION):]))
-                except ValueError:
-                    continue
-        return sorted(found)
-
-    def _complete(self, layer: str, name: str, version: int) -> bool:
-        return is_complete(self.spark, f"{self.path(layer, name)}/{self.VERSION}{version}")
+    def _writes(self, layer: str, name: str) -> list[tuple[int, str]]:
+        """(number, folder) of every write, newest first, finished or not."""
+        entries = [entry.partition("=") for entry in file_names(self.spark, self.path(layer, name))]
+        return sorted(((int(number), f"{kind}={number}") for kind, _, number in entries
+                       if kind in ("v", "add", "part") and number.isdigit()), reverse=True)
+
+    def parts(self, layer: str, name: str, before: int | None = None) -> dict[str, str]:
+        """The folders that make up a table, below its own, by the name of the part that they hold."""
+        found: dict[str, str] = {}
+        for number, folder in self._writes(layer, name):
+            if before is not None and number >= before:
+                continue
+            entries = file_names(self.spark, f"{self.path(layer, name)}/{folder}")
+            if "_SUCCESS" not in entries:
+                continue
+            if folder.startswith("add="):
+                found[folder] = folder
+                continue
+            inside = [entry for entry in entries if "=" in entry]
+            for part in inside:
+                found.setdefault(part, f"{folder}/{part}")
+            if folder.startswith("v="):
+                if not inside:
+                    found["whole"] = folder
+                break
+        return found
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.read(layer, name) is not None
-
-    def read(self, layer: str, name: str) -> DataFrame | None:
-        """The newest complete version of a table, or the folder itself when it is not versioned."""
-        versions = self._versions(layer, name)
-        for version in reversed(versions):
-            if self._complete(layer, name, version):
-                return self.spark.read.parquet(f"{self.path(layer, name)}/{self.VERSION}{version}")
-        if versions:
-            return None
-        try:
-            return self.spark.read.parquet(self.path(layer, name))
-        except AnalysisException:
-            return None
+        return bool(self.parts(layer, name))
+
+    def written(self, layer: str, name: str, number: int) -> bool:
+        """Whether the write with this number is finished."""
+        return any(own == number and "_SUCCESS" in file_names(self.spark, f"{self.path(layer, name)}/{folder}")
+                   for own, folder in self._writes(layer, name))
 
-    def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite",
-              partition_by: list[str] | None = None) -> DataFrame:
-        """Store ``df`` as the next version of ``layer/name`` (``append`` adds to the newest one)."""
-        versions = self._versions(layer, name)
-        if mode == "append" and versions:
-            version = versions[-1]
-        else:
-            version = (versions[-1] + 1) if versions else 1
-        target = f"{self.path(layer, name)}/{self.VERSION}{version}"
-        writer = df.write.mode("append" if mode == "append" else "overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        return self.spark.read.parquet(target)
+    def read(self, layer: str, name: str, before: int | None = None, only: list[str] | None = None) -> DataFrame | None:
+        """The table as of its last finished write, or as it was before write number ``before``.
+
+        ``only`` names the parts to read. None if there is no such table or part.
+        """
+        folders = [folder for part, folder in self.parts(layer, name, before).items() if only is None or part in only]
+        if not folders:
+            return None
+        # Added rows may bring columns that the first ones lack.
+        merge = any(folder.startswith("add=") for folder in folders)
+        return self.spark.read.option("mergeSchema", merge).parquet(*[f"{self.path(layer, name)}/{folder}" for folder in folders])
+
+    def write(self, df: DataFrame, layer: str, name: str, number: int | None = None, part_by: str | None = None) -> DataFrame:
+        """Replace a table and return what is stored; ``part_by`` splits it into parts by a column's values."""
+        return self._store(df, layer, name, "v", number, part_by)
+
+    def append(self, df: DataFrame, layer: str, name: str, number: int | None = None) -> DataFrame:
+        """Add rows to a table, creating it if need be."""
+        return self._store(df, layer, name, "add", number)
+
+    def replace_parts(self, df: DataFrame, layer: str, name: str, part_by: str) -> DataFrame:
+        """Replace those parts of a table that ``df`` has rows for; all other parts stay as they are."""
+        return self._store(df, layer, name, "part", part_by=part_by)
+
+    def merge_parts(self, rows: DataFrame, layer: str, name: str, part_by: str, part: Column,
+                    merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Merge rows into a table, rewriting only the parts that they fall in; creates the table if need be.
+
+        ``part`` gives a row's part and is kept out of the table's columns;
+        ``merge`` gets the stored rows of the parts concerned and the new rows.
+        """
+        touched = [f"{part_by}={row[0]}" for row in rows.select(part).distinct().collect()]  # one value a part
+        if not touched:
+            return self.read(layer, name) if self.exists(layer, name) else self.write(merge(rows, rows), layer, name)
+        stored = self.read(layer, name, only=touched)
+        merged = merge(rows.limit(0) if stored is None else stored, rows)
+        return self.replace_parts(merged.withColumn(part_by, part).hint("rebalance", part_by), layer, name, part_by)
+
+    def _store(self, df: DataFrame, layer: str, name: str, kind: str, number: int | None = None,
+               part_by: str | None = None) -> DataFrame:
+        if number is None:
+            number = max([own for own, _ in self._writes(layer, name)], default=0) + 1
+        writer = df.write.mode("overwrite")
+        (writer.partitionBy(part_by) if part_by else writer).parquet(f"{self.path(layer, name)}/{kind}={number}")
+        if self._publishes(layer, name):
+            self.publish(layer, name)
+        return self.read(layer, name)
+
+    def publish(self, layer: str, name: str) -> str:
+        """Make a table selectable for every session that shares the catalogue, as the view ``<layer>_<name>``.
+
+        The view names the folders that make up the table now, so each later write
+        by this class replaces it: readers get the new rows without doing anything.
+        """
+        folders = ",".join(sorted(self.parts(layer, name).values()))
+        path = f"{self.path(layer, name)}/{{{folders}}}" if "," in folders else f"{self.path(layer, name)}/{folders}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}_{name} TBLPROPERTIES ('lake' = '{self.location}') AS SELECT * FROM parquet.`{path}`")
+        return f"{layer}_{name}"
+
+    def _publishes(self, layer: str, name: str) -> bool:
+        view = f"{layer}_{name}"
+        return view.isidentifier() and self.spark.catalog.tableExists(view) and \
+            self.spark.sql(f"SHOW TBLPROPERTIES {view} ('lake')").first()["value"] == self.location
