@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zestline.jobs.inputs import Inputs, lake_for
 from zestline.operators.itemsets import frequent_itemsets
-from zestline.plans import insights, segments, supply
+from zestline.plans import insights, segments, signals, supply
 from zestline.plans.checks import orphan_references as orphan_counts
 from zestline.plans.cleaning import clean, sales_lines
 from zestline.plans.datasets import DATASETS
@@ -120,3 +120,24 @@ def supplier_cost_exposure(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     return supply.supplier_exposure(inputs.bronze("provider"), inputs.bronze("ingredients"), inputs.clean("recipes"),
                                     inputs.sales())
+
+
+def reconcile_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered sales line accounted for, file by file."""
+    return signals.reconcile_deliveries(Inputs(spark, root).bronze("salestransactions"))
+
+
+def revenue_development(spark: SparkSession, root: str) -> DataFrame:
+    """How each sales month's revenue grew with later deliveries."""
+    return signals.revenue_development(Inputs(spark, root).bronze("salestransactions"))
+
+
+def lapsing_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who have been silent for longer than ever before."""
+    inputs = Inputs(spark, root)
+    return signals.lapsing_customers(inputs.sales(), inputs.current_customers())
+
+
+def sale_price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Sales whose price per liter is far from what the flavour usually costs."""
+    return signals.sale_price_outliers(Inputs(spark, root).sales())

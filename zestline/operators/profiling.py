@@ -41,19 +41,25 @@ def _value(df: DataFrame, name: str):
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], qs=(0.25, 0.5, 0.75)) -> DataFrame:
-    """Linearly interpolated quantiles of several numeric columns, exact and distributed.
+    """Linearly interpolated quantiles of several numeric columns; returns (column, q, value)."""
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), _value(df, c).alias("v")) for c in columns])).alias("p")).select("p.*")
+    return quantiles_by_key(pairs, qs)
+
+
+def quantiles_by_key(pairs: DataFrame, qs) -> DataFrame:
+    """Linearly interpolated quantiles of ``v`` for each value of ``column``, exact and distributed.
 
     Values are counted per (column, value), range-partitioned and ranked with
     per-partition running counts plus offsets from a small table of
     partition totals; the two ranks around ``(count - 1) * q`` are then
     looked up. The partitioned counts are checkpointed, since range bounds come
-    from a sample: totals and running counts must see the same partitions. Nothing holds a whole column: a value repeated a third of all
-    rows is one counted row. Returns (column, q, value).
+    from a sample: totals and running counts must see the same partitions.
+    Nothing holds all values of a key: a value repeated a third of all rows is
+    one counted row. Returns (column, q, value).
     """
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), _value(df, c).alias("v")) for c in columns])).alias("p")).select("p.*")
     counted = pairs.where(F.col("v").isNotNull()).groupBy("column", "v").agg(F.count("*").alias("n"))
-    ensure_checkpoint_dir(df.sparkSession)
+    ensure_checkpoint_dir(pairs.sparkSession)
     ranged = counted.repartitionByRange("column", "v").withColumn("pid", F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy("pid", "column").agg(F.sum("n").alias("t"))
     before = Window.partitionBy("column").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
