@@ -2,9 +2,9 @@
 
 Documents are dealt into shards of bounded size. Each shard builds an inverted
 index whose postings lie in blocks of neighbouring documents, with the greatest
-contribution of every term in every block. For a query those maxima bound what
-any document of a block can score. The most promising blocks are scored first;
-then only blocks whose bound reaches the k-th best score so far are opened.
+contribution of every term in every block. A query reads its weightiest terms
+first; the k-th best score so far rises with every step, and the maxima of the terms
+that are left tell which documents can still reach it. All others are passed over.
 Term weights come from statistics over all documents, so the shards' results
 merge into the exact top k.
 """
@@ -27,6 +27,7 @@ from zestline.session import ensure_checkpoint_dir
 K1, B = 1.2, 0.75
 BLOCK = 32
 SHARD_DOCUMENTS = 16_000
+FIRST_POSTINGS = 5_000  # postings that a query reads before it first looks at what is reached
 WORD = re.compile(r"\w+")
 
 
@@ -39,8 +40,7 @@ def term_counts(texts: pa.Array, known: Memo) -> tuple[np.ndarray, np.ndarray, n
     known.room_for(len(pieces))
     for piece in pieces:
         if piece not in known:
-            known[piece] = np.array([xxhash.xxh3_64_intdigest(word) >> 1 for word in WORD.findall(piece.lower())],
-                                    np.int64).tobytes()
+            known[piece] = b"".join([(xxhash.xxh3_64_intdigest(word) >> 1).to_bytes(8, "little") for word in WORD.findall(piece.lower())])
     terms = [known[piece] for piece in pieces]
     sizes = np.fromiter(map(len, terms), np.int64, len(terms)) // 8
     starts = np.cumsum(sizes) - sizes
@@ -58,50 +58,84 @@ class ShardIndex:
     def __init__(self, ids: np.ndarray, parts: list[tuple[np.ndarray, ...]], average: float):
         lengths = np.concatenate([part[3] for part in parts])
         shift = np.cumsum([0, *(len(part[3]) for part in parts)])
-        place = np.empty(len(ids), np.int64)
+        place = np.empty(len(ids), np.int32)
         by_length = np.argsort(lengths, kind="stable")  # documents of like length share blocks
         place[by_length] = np.arange(len(ids))
         docs = place[np.concatenate([part[0] + at for part, at in zip(parts, shift)])]
-        terms = np.concatenate([part[1] for part in parts])
-        counts = np.concatenate([part[2] for part in parts]).astype(np.float64)
-        order = np.lexsort((docs, terms))
-        self.ids, self.docs, terms, counts = ids[by_length], docs[order].astype(np.int32), terms[order], counts[order]
-        norm = K1 * (1 - B + B * lengths[by_length] / max(average, 1e-9))
-        self.impacts = (counts * (K1 + 1) / (counts + norm[self.docs])).astype(np.float32)
+        self.terms, terms = np.unique(np.concatenate([part[1] for part in parts]), return_inverse=True)
+        counts = np.concatenate([part[2] for part in parts]).astype(np.float32)
+        norm = (K1 * (1 - B + B * lengths[by_length] / max(average, 1e-9))).astype(np.float32)
+        impacts = counts * np.float32(K1 + 1) / (counts + norm[docs])
+        # Every document's own terms, to score it as a whole ...
+        order = np.argsort(docs, kind="stable")
+        self.ids, self.own_terms, self.own_impacts = ids[by_length], terms[order].astype(np.int32), impacts[order]
+        self.own_starts = np.concatenate([[0], np.cumsum(np.bincount(docs, minlength=len(ids)))])
+        # ... and every term's documents, with the greatest impact in each block of documents and in all of them.
+        order = np.argsort(terms * len(ids) + docs)
+        self.docs, self.impacts, terms = docs[order], impacts[order], terms[order]
+        self.starts = np.searchsorted(terms, np.arange(len(self.terms) + 1))
         block = self.docs // BLOCK
-        starts = np.flatnonzero(np.concatenate([[True], (terms[1:] != terms[:-1]) | (block[1:] != block[:-1])])[:len(terms)])
-        self.block_starts = np.append(starts, len(terms))
-        self.blocks = block[starts]
-        self.maxima = np.maximum.reduceat(self.impacts, starts) if len(starts) else np.zeros(0, np.float32)
-        self.terms, first = np.unique(terms[starts], return_index=True)
-        self.term_starts = np.append(first, len(starts))
-
-    def score(self, entries: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Scores of all documents from the postings of some (term, block) entries."""
-        sizes = self.block_starts[entries + 1] - self.block_starts[entries]
-        postings = spread(self.block_starts[entries], sizes)
-        return np.bincount(self.docs[postings], self.impacts[postings] * np.repeat(weights, sizes), len(self.ids))
+        entries = np.flatnonzero(np.concatenate([[True], (terms[1:] != terms[:-1]) | (block[1:] != block[:-1])])[:len(terms)])
+        self.blocks = block[entries]
+        self.block_maxima = np.maximum.reduceat(self.impacts, entries) if len(entries) else np.zeros(0, np.float32)
+        self.entry_starts = np.searchsorted(entries, self.starts)
+        self.maxima = np.maximum.reduceat(self.impacts, self.starts[:-1]) if len(entries) else np.zeros(0, np.float32)
+        self.asked = np.zeros(len(self.terms))  # the weights of the query at hand
+
+    def whole_scores(self, docs: np.ndarray) -> np.ndarray:
+        """The scores of some documents for the query at hand."""
+        sizes = self.own_starts[docs + 1] - self.own_starts[docs]
+        at = spread(self.own_starts[docs], sizes)
+        return np.bincount(np.repeat(np.arange(len(docs)), sizes), self.asked[self.own_terms[at]] * self.own_impacts[at], len(docs))
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the k best documents; equal scores go to the smaller id."""
+        """The ids and scores of the k best documents; equal scores go to the smaller id.
+
+        Terms are read from the one that can add most to a score on. The documents
+        that lead after each step are scored as a whole, which raises what must be
+        reached. Once the terms that are left can't lift a new document that far,
+        their block maxima bound what the documents seen can still gain, and
+        only those that may get there are scored.
+        """
         at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
         found = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
         at, weights = at[found], weights[found]
-        sizes = self.term_starts[at + 1] - self.term_starts[at]
-        entries, weights = spread(self.term_starts[at], sizes), np.repeat(weights, sizes)
-        bounds = np.bincount(self.blocks[entries], self.maxima[entries] * weights, -(-len(self.ids) // BLOCK))
-        promising = np.zeros(len(bounds), bool)
-        promising[np.argsort(-bounds)[:max(1, -(-4 * k // BLOCK))]] = True
-        chosen = promising[self.blocks[entries]]
-        scores = self.score(entries[chosen], weights[chosen])
-        if len(scores) > k:
-            reached = np.partition(scores, -k)[-k]
-            rest = ~promising & (bounds >= reached * (1 - 1e-9)) & (bounds > 0)
-            chosen = rest[self.blocks[entries]]
-            scores += self.score(entries[chosen], weights[chosen])
-        hits = np.flatnonzero(scores > 0)
-        best = hits[np.lexsort((self.ids[hits], -scores[hits]))[:k]]
-        return self.ids[best], scores[best]
+        if not len(at):
+            return self.ids[:0], np.zeros(0)
+        order = np.argsort(-weights * self.maxima[at], kind="stable")
+        at, weights = at[order], weights[order]
+        self.asked[at] = weights
+        gains = weights * self.maxima[at]
+        left = gains.sum() - np.cumsum(gains)  # what the terms after each one can add at most
+        read = np.cumsum(self.starts[at + 1] - self.starts[at])
+        scores, done, reached = np.zeros(len(self.ids)), 0, 0.0
+
+        def read_until(end: int) -> None:
+            sizes = self.starts[at[done:end] + 1] - self.starts[at[done:end]]
+            postings = spread(self.starts[at[done:end]], sizes)
+            np.add(scores, np.bincount(self.docs[postings], self.impacts[postings] * np.repeat(weights[done:end], sizes), len(scores)), out=scores)
+
+        while done < len(at) and (done == 0 or left[done - 1] >= reached * (1 - 1e-6)):
+            end = min(len(at), max(done + 1, int(np.searchsorted(read, 2 * read[done - 1] if done else FIRST_POSTINGS))))
+            read_until(end)
+            done = end
+            if len(scores) > k:
+                reached = max(reached, self.whole_scores(np.argpartition(-scores, k)[:k]).min())
+        hits = np.flatnonzero(scores)
+        if done < len(at):
+            sizes = self.entry_starts[at[done:] + 1] - self.entry_starts[at[done:]]
+            entries = spread(self.entry_starts[at[done:]], sizes)
+            gains = np.bincount(self.blocks[entries], self.block_maxima[entries] * np.repeat(weights[done:], sizes), -(-len(scores) // BLOCK))
+            hits = hits[scores[hits] + gains[hits // BLOCK] >= reached * (1 - 1e-6)]
+            if (self.own_starts[hits + 1] - self.own_starts[hits]).sum() > read[-1] - read[done - 1]:
+                read_until(len(at))  # less to read than the documents that may get there
+                done = len(at)
+        if done == len(at) and len(hits) > k:
+            hits = hits[scores[hits] >= np.partition(scores[hits], -k)[-k] * (1 - 1e-6)]
+        exact = self.whole_scores(hits)
+        self.asked[at] = 0
+        best = np.lexsort((self.ids[hits], -exact))[:k]
+        return self.ids[hits[best]], exact[best]
 
 
 def weighted_queries(docs: DataFrame, queries: DataFrame) -> tuple[DataFrame, int, float]:
