@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 PART_TURNS = 64
 START, END = "<|im_start|>", "<|im_end|>"
+MARK, BROKEN_MARK = "<|im_", "<| im_"  # how both begin
 
 
 def _turns(logs: DataFrame, conversation: str, turn: str, role: str, text: str) -> DataFrame:
@@ -62,20 +63,18 @@ def render_conversations(logs: DataFrame, conversation: str = "conv_id", turn: s
                          role: str = "role", text: str = "text") -> DataFrame:
     """Render the maximal conversations of a log in the ChatML layout.
 
-    Returns (conv_id, part, turns, text). ``text`` holds the turns of one part of
-    64 turn numbers, so nearly every conversation is one row and a very long one
-    is the concatenation of its rows in order of ``part``. ``turns`` counts the
-    whole conversation. Turns go by number; rows with equal numbers by role and
-    text; repeated rows count once. A NULL number comes first, a NULL role is
-    ``unknown`` and a NULL text is empty. Of equal conversations the smallest id
-    stays. Rows without a conversation id are left out; an empty log gives no
-    rows. Layout marks inside a text are removed.
+    Returns (conv_id, turns, text), one row a conversation. Turns go by number; rows
+    with equal numbers by role and text; repeated rows count once. A NULL number
+    comes first, a NULL role is ``unknown`` and a NULL text is empty. Of equal
+    conversations the smallest id stays. Rows without a conversation id are left
+    out; an empty log gives no rows. Layout marks inside a role or a text are broken
+    up, so nothing that was said can pass for a turn.
     """
     turns = _turns(logs, conversation, turn, role, text).withColumns(
         {"role": F.coalesce("role", F.lit("unknown")), "text": F.coalesce("text", F.lit(""))})
     kept = maximal_conversations(prefix_keys(turns))
-    clean = F.regexp_replace("text", r"<\|im_(start|end)\|>", "")
-    rendered = F.concat(F.lit(START), "role", F.lit("\n"), clean, F.lit(f"{END}\n")).alias("said")
+    harmless = lambda column: F.replace(column, F.lit(MARK), F.lit(BROKEN_MARK))
+    rendered = F.concat(F.lit(START), harmless(F.col("role")), F.lit("\n"), harmless(F.col("text")), F.lit(f"{END}\n")).alias("said")
     said = F.array_sort(F.collect_set(F.struct("turn", "role", "text", rendered)))
-    return turns.join(kept, "conv_id").groupBy("conv_id", "part", "turns").agg(said.alias("said")) \
-        .select("conv_id", "part", "turns", F.array_join("said.said", "").alias("text"))
+    return turns.join(kept, "conv_id").groupBy("conv_id", "turns").agg(said.alias("said")) \
+        .select("conv_id", "turns", F.array_join("said.said", "").alias("text"))

@@ -36,6 +36,25 @@ SENTENCES = {
     "gpl2-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
                   "General Public License as published by the Free Software Foundation; either version 2 of the "
                   "License, or (at your option) any later version.",
+    "lgpl2.1-later": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                     "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the "
+                     "License, or (at your option) any later version.",
+    "lgpl3-later": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                   "Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+                   "License, or (at your option) any later version.",
+    "agpl3-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                   "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                   "License, or (at your option) any later version.",
+    # "v. 2.0." follows: a sentence ends at a full stop with a space after it.
+    "mpl2-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+    "epl2-terms": "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                  "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "cc0-dedication": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
+                      "rights to this software to the public domain worldwide.",
+    "unlicense-release": "This is free and unencumbered software released into the public domain.",
+    "boost-notice": "Distributed under the Boost Software License, Version 1.0.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+                  "and to alter it and redistribute it freely, subject to the following restrictions:",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                  "provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and "
@@ -63,10 +82,17 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]), ("CC-BY-4.0", ["cc-by"]), ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("CC-BY-4.0", ["cc-by-work"]), ("CC-BY-SA-4.0", ["cc-by-sa-work"]), ("CC-BY-NC-4.0", ["cc-by-nc-work"]),
+    ("LGPL-2.1-or-later", ["lgpl2.1-later"]), ("LGPL-3.0-or-later", ["lgpl3-later"]), ("AGPL-3.0-or-later", ["agpl3-later"]),
+    ("MPL-2.0", ["mpl2-terms"]), ("EPL-2.0", ["epl2-terms"]), ("CC0-1.0", ["cc0-dedication"]), ("Unlicense", ["unlicense-release"]),
+    ("BSL-1.0", ["boost-notice"]), ("Zlib", ["zlib-grant"]),
 ]
 
+# A source file may name its licence in one line; every licence above is known by its name too.
+SENTENCES |= {f"spdx-{name}": f"SPDX-License-Identifier {name}" for name in dict.fromkeys(name for name, _ in RULES)}
+RULES += [(name, [f"spdx-{name}"]) for name in dict.fromkeys(name for name, _ in RULES)]
+
 # Every known sentence holds one of these, so texts without them need no splitting.
-ANCHORS = "(?i)licen[sc]e|permi|redistribut|copyright"
+ANCHORS = "(?i)licen[sc]e|permi|redistribut|copyright|public domain"
 
 
 def normalised(sentence: Column) -> Column:
@@ -95,7 +121,10 @@ def known_sentences(text: Column) -> Column:
     """
     names = F.create_map(*[part for name, wording in SENTENCES.items()
                            for part in (normalised(F.lit(wording)), F.array(F.lit(name)))])
-    sentences = F.filter(F.split(without_comment_marks(text), r"(?<=[.:])\s+|\n\s*\n"), lambda words: words.rlike(ANCHORS))
+    # Whoever's name may not be used for endorsement counts as the copyright holder: "Inc." would end the sentence.
+    text = F.regexp_replace(without_comment_marks(text), r"(?is)(neither\s+the\s+name\s+of)\s.{1,200}?\s(nor\s+the\s+names)",
+                            "$1 the copyright holder $2")
+    sentences = F.filter(F.split(F.regexp_replace(text, "(?i)(SPDX-License-Identifier):", "$1"), r"(?<=[.:])\s+|\n\s*\n"), lambda words: words.rlike(ANCHORS))
     return F.array_compact(F.flatten(F.transform(sentences, lambda words: F.coalesce(
         F.try_element_at(names, normalised(words)),
         F.transform(F.split(words, "\n"), lambda line: F.get(F.try_element_at(names, normalised(line)), F.lit(0)))))))
