@@ -17,4 +17,4 @@ Packages:
 * ``jobs``       entry points that take a session and a folder of tables
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
