@@ -188,6 +188,21 @@ def test_checks_count_planted_faults(spark):
     assert [(r.k, r.n_records) for r in repeated_values(keys, "k").collect()] == [(1, 3)]
 
 
+def test_all_checks_of_a_table_come_from_one_pass(spark, lake_dir):
+    spark.createDataFrame([(1, "a"), (1, None), (None, "a"), (2, "b")], "k bigint, name string").write.parquet(f"{lake_dir}/t")
+    table = spark.read.parquet(f"{lake_dir}/t")
+    wanted = [Check("t", "k", "not_null"), Check("t", "k", "unique"), Check("t", "name", "not_null"), Check("t", "name", "unique")]
+    report = check_report({"t": table}, wanted)
+    assert [(r.column, r.check, r.failures, r.passed) for r in report.collect()] == [
+        ("k", "not_null", 1, False), ("k", "unique", 1, False), ("name", "not_null", 1, False), ("name", "unique", 1, False)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1
+    # A table without rows is reported as passing.
+    assert [(r.failures, r.passed) for r in check_report({"t": table.limit(0)}, wanted).collect()] == [(0, True)] * 4
+    with pytest.raises(ValueError):
+        check_report({"t": table}, [Check("t", "k", "positive")])
+
+
 def test_profiles_of_a_small_column(spark):
     df = spark.createDataFrame([(1,), (2,), (3,), (4,), (None,)], "v bigint")
     p = profiling.profile_numeric(df).collect()[0]
