@@ -180,6 +180,22 @@ def test_history_opens_on_null_changes_only_when_null_safe(spark):
                      ["load_date"], F.lit(ts("2024-01-01 00:00:00"))).count() == 1
 
 
+def test_flavour_pairs_need_one_shuffle_by_basket(spark, lake_dir):
+    day = ts("2024-05-01 00:00:00")
+    loc = ("Italy", "Rome", "00100")
+    rows = [(1, 1, 10, 2, day, *loc, 5.0), (1, 1, 20, 2, day, *loc, 5.0),  # one transaction: no pair with itself
+            (2, 1, 20, 1, day, *loc, 3.0), (2, 1, 20, 1, day, *loc, 3.0),  # a line that was delivered twice
+            (3, 1, None, 1, day, "Spain", None, None, 3.0), (4, None, 10, 1, day, *loc, 3.0), (None, 1, 10, 1, day, *loc, 3.0)]
+    spark.createDataFrame(rows, SALES_SCHEMA).write.parquet(f"{lake_dir}/sales")
+    report = gold.flavour_relations(spark.read.parquet(f"{lake_dir}/sales"))
+    assert [tuple(r) for r in report.collect()] == [
+        (None, 20, 2, 1, 1, 0, 0), (20, None, 2, 1, 1, 1, 1), (20, 20, 2, 1, 1, 1, 1),
+        (None, 10, 1, 1, 1, 0, 0), (10, None, 1, 1, 1, 1, 1), (10, 20, 1, 1, 1, 1, 1), (20, 10, 1, 1, 1, 1, 1)]
+    final = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = [line for line in final.splitlines() if "Exchange " in line and "ReusedExchange" not in line]
+    assert len(shuffles) <= 4
+
+
 def test_checks_count_planted_faults(spark):
     keys = spark.createDataFrame([(1,), (1,), (1,), (2,), (None,), (None,)], "k bigint")
     report = {(r.check, r.failures) for r in check_report(

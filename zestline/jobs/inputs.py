@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zestline.functions.parsing import parse_sale_time, parse_text_columns
 from zestline.plans.cleaning import clean_dataset
 from zestline.plans.customers import customer_history, current_customers
 from zestline.session import lasting_lake_dir
@@ -36,6 +37,10 @@ class Inputs:
     def sales(self) -> DataFrame:
         return self.clean("salestransactions")
 
+    def delivered_sales(self) -> DataFrame:
+        """Every delivered sale line, typed; lines that were delivered again are still repeated."""
+        return parse_text_columns(self.bronze("salestransactions"), {"transaction_date": parse_sale_time})
+
     def history(self) -> DataFrame:
         return customer_history(self.clean("customers"))
 

@@ -45,12 +45,12 @@ def aggregated_sales_profits(spark: SparkSession, root: str) -> DataFrame:
 
 def flavour_relations(spark: SparkSession, root: str) -> DataFrame:
     """Flavour pairs bought together, most frequent first."""
-    return gold.flavour_relations(Inputs(spark, root).sales())
+    return gold.flavour_relations(Inputs(spark, root).delivered_sales())
 
 
 def flavour_relations_approx(spark: SparkSession, root: str) -> DataFrame:
     """Flavour pairs with sketched distinct counts, for very large inputs."""
-    return gold.flavour_relations_approx(Inputs(spark, root).sales())
+    return gold.flavour_relations_approx(Inputs(spark, root).delivered_sales())
 
 
 def sales_improvement_yoy(spark: SparkSession, root: str) -> DataFrame:
