@@ -14,6 +14,7 @@ from zestline.jobs import analysis, customers, profiles, reports
 from zestline.jobs.inputs import Inputs
 from zestline.functions.compare import name_key
 from zestline.operators.components import connected_components
+from zestline.plans import segments
 
 SCALE = "sf0.01"
 
@@ -145,6 +146,28 @@ def test_recommendations_are_new_ranked_flavours(spark, folder):
     assert (ordered.groupby("customer_id").score.apply(lambda s: s.is_monotonic_decreasing)).all()
 
 
+def test_recommendations_take_ids_of_any_size_and_leave_no_unbought_flavour_out(spark):
+    big = 1 << 40
+    # Customer 0 buys every flavour, the others two each; one sale has no liters.
+    bought = {(big, big + f) for f in range(8)} | {(big + c, big + (c + f) % 8) for c in range(1, 6) for f in range(2)}
+    sales = spark.createDataFrame([(c, f, None if c == big else 5) for c, f in bought],
+                                  "customer_id bigint, flavour_id bigint, quantity_liters bigint")
+    found = [(r.customer_id, r.flavour_id) for r in segments.flavour_recommendations(sales, per_customer=10).collect()]
+    assert sorted(found) == sorted({(big + c, big + f) for c in range(1, 6) for f in range(8)} - bought)
+
+
+def test_models_of_no_sales_are_empty(spark, folder):
+    none = Inputs(spark, folder).sales().limit(0)
+    assert segments.flavour_recommendations(none).collect() == []
+    assert segments.customer_segments(none).collect() == []
+
+
+def test_numbers_follow_the_order_of_values(spark):
+    values = [(v * 7919 % 1000,) for v in range(1000)] * 2
+    found = segments.numbered(spark.createDataFrame(values, "v bigint").repartition(9), "v", "n").collect()
+    assert sorted((r.v, r.n) for r in found) == [(v, v) for v in range(1000)]
+
+
 def test_demand_trend_matches_numpy_fit(spark, folder):
     got = {r.flavour_id: r for r in analysis.flavour_demand_trend(spark, folder).collect()}
     sales = Inputs(spark, folder).sales().where(
