@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from zestline.functions.parsing import parse_batch, parse_sale_time
 from zestline.operators.quality import Check, check_report, not_null_rows, repeated_values
 from zestline.plans.datasets import DATASET_KEYS, SALES_COLUMNS
+from zestline.session import ensure_checkpoint_dir
 
 # The declared checks: a not-null check on the key of every silver table and a
 # unique check on the supplier and sales keys.
@@ -122,22 +123,26 @@ def resent_deliveries(bronze_sales: DataFrame) -> DataFrame:
     A delivery is (load_date, source_file); a delivery appended twice counts
     each line once. Deliveries are grouped by an order-independent content
     fingerprint (line count plus sums of two line hashes), and each candidate
-    pair is then confirmed exactly by matching line counts value by value.
+    pair is then confirmed exactly by matching line counts value by value. Only
+    the lines of candidates are compared, so all others move once.
     """
     delivery = ["load_date", "source_file"]
-    lines = bronze_sales.groupBy(*delivery, "source_row").agg(
-        F.min(F.struct(*SALES_COLUMNS)).alias("line"))
-    hashed = lines.select(*delivery, "line", F.xxhash64("line").cast("decimal(38,0)").alias("h1"),
+
+    def lines(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*delivery, "source_row").agg(F.min(F.struct(*SALES_COLUMNS)).alias("line"))
+
+    hashed = lines(bronze_sales).select(*delivery, "line", F.xxhash64("line").cast("decimal(38,0)").alias("h1"),
                           F.hash("line").cast("decimal(38,0)").alias("h2"))
     prints = hashed.groupBy(*delivery).agg(F.count("*").alias("rows"), F.sum("h1").alias("h1"),
                                            F.sum("h2").alias("h2"))
-    a, b = prints.alias("a"), prints.alias("b")
-    candidates = a.join(b, ["rows", "h1", "h2"]).where(
-        F.struct("a.load_date", "a.source_file") < F.struct("b.load_date", "b.source_file")).select(
-        F.col("a.load_date").alias("first_load"), F.col("a.source_file").alias("first_file"),
-        F.col("b.load_date").alias("second_load"), F.col("b.source_file").alias("second_file"), "rows")
-    # Exact confirmation: every distinct line must occur equally often in both deliveries.
-    counted = lines.groupBy(*delivery, "line").agg(F.count("*").alias("k"))
+    alike = prints.groupBy("rows", "h1", "h2").agg(F.collect_list(F.struct(*delivery)).alias("alike")).where(F.size("alike") > 1)
+    ensure_checkpoint_dir(bronze_sales.sparkSession)
+    candidates = alike.select("rows", "alike", F.inline("alike").alias("first_load", "first_file")) \
+        .select("rows", "first_load", "first_file", F.inline("alike").alias("second_load", "second_file")) \
+        .where("struct(first_load, first_file) < struct(second_load, second_file)").checkpoint()  # used twice, a row a pair
+    named = candidates.select("first_load", "first_file").union(candidates.select("second_load", "second_file")).toDF(*delivery).distinct()
+    compared = bronze_sales.join(F.broadcast(named), delivery, "left_semi")  # one row a delivery
+    counted = lines(compared).groupBy(*delivery, "line").agg(F.count("*").alias("k"))
     c1 = counted.select(F.col("load_date").alias("first_load"), F.col("source_file").alias("first_file"),
                         F.col("line"), F.col("k").alias("k1"))
     c2 = counted.select(F.col("load_date").alias("second_load"), F.col("source_file").alias("second_file"),
