@@ -14,14 +14,16 @@ from zestline.plans.datasets import SALES_COLUMNS
 OUTLIER_SPREADS = 5
 
 
-def lapsing_customers(sales: DataFrame, current_customers: DataFrame) -> DataFrame:
+def lapsing_customers(sales: DataFrame, current_customers: DataFrame, bronze: DataFrame) -> DataFrame:
     """Customers who have been silent for longer than ever before.
 
     Several sales on one calendar day are one purchase day. Today is the newest
-    load date of the sales, so an old table gives the answer of its time. The
-    window per customer holds one row a day, however much a customer buys.
+    load date of the sales, so an old table gives the answer of its time. It is
+    read from ``bronze``, the lines as delivered: cleaning keeps each sale's newest
+    delivery, so both have the same newest date. The window per customer holds one
+    row a day, however much a customer buys.
     """
-    today = sales.agg(F.to_date(F.max("load_date"))).scalar()
+    today = typed_lineage(bronze).agg(F.to_date(F.max("load_date"))).scalar()
     days = sales.where("customer_id is not null and transaction_date is not null") \
         .groupBy("customer_id", F.to_date("transaction_date").alias("day")).agg(F.sum("amount_dollar").alias("dollars"))
     gap = F.date_diff("day", F.lag("day").over(Window.partitionBy("customer_id").orderBy("day")))
