@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from zestline.plans import signals
@@ -32,3 +34,10 @@ def test_lapsing_customers_need_sales_cleaned_once(spark, bronze):
     found = signals.lapsing_customers(clean(bronze, "salestransactions_bronze"), names, bronze)
     assert [(r.name, r.purchase_days, r.longest_gap, r.silent_days, r.dollars) for r in found.collect()] == [("Ann", 2, 2, 58, 25.0)]
     assert plan(found).count("Aggregate [transaction_id") == 1
+
+
+def test_reconciling_moves_load_date_and_file_once(bronze):
+    found = signals.reconcile_deliveries(bronze)
+    assert sorted((r.source_file, r.lines, r.counted, r.repeated, r.replaced) for r in found.collect()) == [
+        ("20240105.csv", 4, 2, 1, 1), ("20240301.csv", 2, 2, 0, 0)]
+    assert not re.search(r"max\((named_)?struct\(load_date", plan(found).split("Window", 1)[1])

@@ -64,15 +64,17 @@ def reconcile_deliveries(bronze: DataFrame) -> DataFrame:
 
     A line counts in the file that delivered it last; its other copies are repeated
     (same file) or replaced (by another file). Copies are counted by file first,
-    so the window per sale line holds one row for each file that has it.
+    so the window per sale line holds one row for each file that has it. Load date
+    and file lie only in the arrival from then on, which keeps those rows small.
     """
     typed = typed_lineage(bronze).withColumn("transaction_date", parse_sale_time("transaction_date"))
     copies = typed.groupBy(*SALES_COLUMNS, "load_date", "source_file").agg(
-        F.count("*").alias("lines"), F.max(arrival_struct()).alias("arrival"))
+        F.count("*").alias("lines"), F.max(F.struct("generation_date", "batch_number", "source_row")).alias("newest"))
+    copies = copies.select("*", "newest.*").select(*SALES_COLUMNS, "lines", arrival_struct().alias("arrival"))
     last = F.col("arrival") == F.max("arrival").over(Window.partitionBy(*SALES_COLUMNS))
     judged = copies.withColumn("counted", F.coalesce(last, F.lit(False)).cast("bigint"))
     zero = F.lit(0.0)
-    return judged.groupBy("load_date", "source_file").agg(
+    return judged.groupBy(F.col("arrival.load_date").alias("load_date"), F.col("arrival.source_file").alias("source_file")).agg(
         F.sum("lines").alias("lines"), F.sum("counted").alias("counted"),
         F.sum(F.when(F.col("counted") == 1, F.col("lines") - 1).otherwise(0)).alias("repeated"),
         F.sum(F.when(F.col("counted") == 0, F.col("lines")).otherwise(0)).alias("replaced"),
