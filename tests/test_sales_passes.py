@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from zestline.plans import signals
+from zestline.plans import insights, signals
 from zestline.plans.cleaning import clean
 
 SCHEMA = ("transaction_id long, customer_id long, flavour_id long, quantity_liters long, transaction_date string, country string, "
@@ -29,6 +29,12 @@ def plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_corrections_are_found_in_lines_as_delivered(bronze):
+    found = insights.corrected_sales(bronze)
+    assert sorted((r.transaction_id or 0, r.amount_dollar, r.source_file, r.source_row) for r in found.collect()) == [
+        (0, 9.0, "20240301.csv", 1), (1, 6.0, "20240301.csv", 0), (2, 5.0, "20240105.csv", 2)]
+
+
 def test_lapsing_customers_need_sales_cleaned_once(spark, bronze):
     names = spark.createDataFrame([(7, "Ann")], "customer_id long, name string")
     found = signals.lapsing_customers(clean(bronze, "salestransactions_bronze"), names, bronze)

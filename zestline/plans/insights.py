@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from zestline.functions.calendar import truncate
 from zestline.functions.compare import name_key
-from zestline.functions.parsing import arrival_struct
-from zestline.operators.dedup import keep_last
+from zestline.plans.cleaning import clean
 from zestline.plans.datasets import CUSTOMER_TRACKED
 
 # Instant at which customers_as_of reconstructs the customer dimension by default.
@@ -234,11 +233,11 @@ def customer_retention(sales: DataFrame) -> DataFrame:
 def corrected_sales(sales: DataFrame) -> DataFrame:
     """One row per transaction id, its last delivery; sales without an id all stay.
 
-    ``sales`` are clean sales with their line number.
+    ``sales`` are delivered or clean sales with their line number. An id's last
+    delivery is also the last of its own line, so ids need no cleaning first.
     """
-    others = [c for c in sales.columns if c != "transaction_id"]
-    last = keep_last(sales.where("transaction_id is not null"), ["transaction_id"], arrival_struct(), others)
-    return last.unionByName(sales.where("transaction_id is null"))
+    last = clean(sales.where("transaction_id is not null"), "salestransactions_bronze", with_row=True, last_by=["transaction_id"])
+    return last.unionByName(clean(sales.where("transaction_id is null"), "salestransactions_bronze", with_row=True))
 
 
 def revenue_after_corrections(sales: DataFrame, corrected: DataFrame) -> DataFrame:
