@@ -20,22 +20,27 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zestline.llm.texts import Memo, distinct_pieces, keyed_texts, spread, text_slices
-from zestline.llm.vocabulary import PLAIN_WORD, vocabulary
+from zestline.llm.texts import Memo, coded_pieces, keyed_texts, spread, text_slices
+from zestline.llm.vocabulary import PLAIN_LETTERS, PLAIN_MARKS, vocabulary
 from zestline.session import ensure_checkpoint_dir
 
 WORDS_AT_ONCE, TEXTS_AT_ONCE = 64, 200
-KNOWN_WORDS = 250_000  # whose ids a Python worker keeps
+KNOWN_WORDS = 600_000  # whose ids a Python worker keeps
+WORD_AND_MARKS = f"^(?P<word>[{PLAIN_LETTERS}]+)(?P<marks>[{PLAIN_MARKS}]*)$"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, place long"
 SLOTS = "length long, first long, last long, sequence long, offset long"
 
 
 class WordIds:
-    """Token ids of pieces of text that hold no space or line feed, by the ``tokenizers`` library."""
+    """Token ids of pieces of text that hold no space or line feed, by the ``tokenizers`` library.
+
+    The ids of all known words lie in one array; ``numbers`` gives a word's place in
+    ``ends``, where its ids start. The next place is where they end.
+    """
 
     def __init__(self, file_text: str):
         vocab = vocabulary(file_text)
-        self.tokenizer, self.ids = vocab.tokenizer, Memo(KNOWN_WORDS)
+        self.tokenizer, self.numbers = vocab.tokenizer, Memo(KNOWN_WORDS)
         self.ends_word = np.zeros(max(vocab.ids.values()) + 1, bool)
         self.ends_word[[i for token, i in vocab.ids.items() if token.endswith(vocab.suffix)]] = True
 
@@ -44,35 +49,39 @@ class WordIds:
         return [np.array(found.ids, "<u4") for at in range(0, len(texts), TEXTS_AT_ONCE)
                 for found in self.tokenizer.encode_batch_fast(texts[at:at + TEXTS_AT_ONCE], add_special_tokens=False)]
 
-    def learn(self, words: list[str]) -> None:
-        """Encode words of letters or of marks alone: many in one text, told apart by their last tokens."""
-        texts = [" ".join(words[at:at + WORDS_AT_ONCE]) for at in range(0, len(words), WORDS_AT_ONCE)]
-        if texts:
-            ids = np.concatenate(self.encode(texts))
-            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
-            raw = ids.tobytes()
-            self.ids.update(zip(words, [raw[a:b] for a, b in zip([0, *ends], ends)], strict=True))
-
-    def pieces(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece as 32-bit little-endian numbers."""
-        known = self.ids
-        known.room_for(2 * len(pieces))
-        parts, plain, other = [], set(), []
-        for piece in pieces:
-            if found := PLAIN_WORD.fullmatch(piece):
-                word, marks = found[1].lower(), found[2]
-                if word not in known:
-                    plain.add(word)
-                if marks and marks not in known:
-                    plain.add(marks)
-            else:
-                word, marks = piece, ""
-                if piece not in known:
-                    other.append(piece)
-            parts.append((word, marks))
-        self.learn(list(plain))
-        known.update(zip(other, map(np.ndarray.tobytes, self.encode(other))))
-        return [known[word] + known[marks] if marks else known[word] for word, marks in parts]
+    def keep(self, words: list[str], ids: list[np.ndarray], ends: np.ndarray) -> None:
+        known = len(self.numbers)
+        self.numbers.update(zip(words, range(known, known + len(ends)), strict=True))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
+        self.ids = np.concatenate([self.ids, *ids])
+
+    def learn(self, words: list[str], other: list[str]) -> None:
+        """Encode words of letters or of marks alone, many in one text and told apart by their last tokens, and other pieces."""
+        if words:
+            ids = np.concatenate(self.encode([" ".join(words[at:at + WORDS_AT_ONCE]) for at in range(0, len(words), WORDS_AT_ONCE)]))
+            self.keep(words, [ids], np.flatnonzero(self.ends_word[ids]) + 1)
+        if other:
+            found = self.encode(other)
+            self.keep(other, found, np.cumsum([len(ids) for ids in found]))
+
+    def pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct pieces, one piece after the other, and how many each has."""
+        parts = pc.extract_regex(pieces, WORD_AND_MARKS)
+        plain = parts.is_valid()
+        words = pc.if_else(plain, pc.utf8_lower(parts.field("word")), pieces).dictionary_encode()
+        marks = pc.if_else(plain, parts.field("marks"), "").dictionary_encode()
+        texts = [words.dictionary.to_pylist(), marks.dictionary.to_pylist()]
+        self.numbers.room_for(len(texts[0]) + len(texts[1]) + 1)
+        if not self.numbers:
+            self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+            self.keep([""], [], np.zeros(1, np.int64))
+        other = {piece for piece in pieces.filter(pc.invert(plain)).to_pylist() if piece not in self.numbers}
+        new = {text for both in texts for text in both if text not in self.numbers}
+        self.learn(list(new - other), list(other))
+        atoms = np.stack([np.fromiter(map(self.numbers.__getitem__, both), np.int64, len(both))[coded.indices.to_numpy()]
+                          for both, coded in zip(texts, (words, marks))], axis=1)
+        sizes = self.ends[atoms + 1] - self.ends[atoms]
+        return self.ids[spread(self.ends[atoms].ravel(), sizes.ravel())], sizes.sum(axis=1)
 
 
 @functools.lru_cache(maxsize=4)
@@ -126,12 +135,12 @@ def token_pieces(docs: DataFrame, tokenizer_text: str, capacity: int, end_id: in
         part = TaskContext.get().partitionId()
         for batch, texts in text_slices(batches):
             lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
-            pieces, codes, offsets = distinct_pieces(lists)
-            ids = [*encoder.pieces(pieces), np.array([end_id], "<u4").tobytes()]
+            pieces, codes, offsets = coded_pieces(lists)
+            ids, sizes = encoder.pieces(pieces)
+            ids, sizes = np.append(ids, np.array([end_id], "<u4")), np.append(sizes, 1)
             codes = np.insert(codes.astype(np.int64), offsets[1:], len(pieces))
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             starts = np.cumsum(sizes) - sizes
-            tokens = np.frombuffer(b"".join(ids), "<u4")[spread(starts[codes], sizes[codes])]
+            tokens = ids[spread(starts[codes], sizes[codes])]
             until = np.concatenate([[0], np.cumsum(sizes[codes])])[offsets + np.arange(len(offsets))]
             doc_tokens = np.diff(until)
             cuts = -(-doc_tokens // capacity)

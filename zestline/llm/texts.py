@@ -75,12 +75,18 @@ def fit_in_one_task(sample: DataFrame, fit: Callable[[pa.Array, list], Any]) ->
     return pickle.loads(fitted[0].model) if fitted else fit(pa.array([], pa.string()), [])  # an empty sample may have no task
 
 
-def distinct_pieces(lists: pa.ListArray) -> tuple[list[str], np.ndarray, np.ndarray]:
+def coded_pieces(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct strings of a list column, each item's index into them, and the lists' offsets."""
     coded = lists.flatten().dictionary_encode()
     offsets = np.zeros(len(lists) + 1, np.int64)
     np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False), out=offsets[1:])
-    return coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False), offsets
+    return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False), offsets
+
+
+def distinct_pieces(lists: pa.ListArray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """As ``coded_pieces``, with Python strings."""
+    pieces, codes, offsets = coded_pieces(lists)
+    return pieces.to_pylist(), codes, offsets
 
 
 def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -19,8 +19,9 @@ GONE = -1
 # Letters that lower-casing and canonical composition turn into one letter each: ASCII, Latin-1 and
 # Latin Extended-A but for the dotted capital I.
 PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ſ"
-# One word, then ASCII punctuation without the apostrophe that starts a contraction.
-PLAIN_WORD = re.compile(f"([{PLAIN_LETTERS}]+)([!-&(-/:-@\\[-`{{-~]*)")
+# ASCII punctuation without the apostrophe that starts a contraction.
+PLAIN_MARKS = r"!-&(-/:-@\[-`{-~"
+PLAIN_WORD = re.compile(f"([{PLAIN_LETTERS}]+)([{PLAIN_MARKS}]*)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
