@@ -2,9 +2,11 @@
 
 Documents are dealt into shards of bounded size. Each shard builds an inverted
 index whose postings lie in blocks of neighbouring documents, with the greatest
-contribution of every term in every block. A query reads its weightiest terms
-first; the k-th best score so far rises with every step, and the maxima of the terms
-that are left tell which documents can still reach it. All others are passed over.
+contribution of every term in every block. What a shard's most frequent terms add
+to the scores comes from one matrix product for many queries, as nearly every document
+holds some of them. A query then reads its weightiest other terms first; the k-th best
+score so far rises with every step, and the maxima of the terms that are left tell
+which documents can still reach it. All others are passed over.
 Term weights come from statistics over all documents, so the shards' results
 merge into the exact top k.
 """
@@ -21,14 +23,20 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zestline.llm.texts import Memo, distinct_pieces, keyed_texts, spread, text_slices
+from zestline.llm.texts import Memo, coded_pieces, keyed_texts, spread, text_slices
+from zestline.llm.vocabulary import PLAIN_LETTERS
 from zestline.session import ensure_checkpoint_dir
 
 K1, B = 1.2, 0.75
 BLOCK = 32
 SHARD_DOCUMENTS = 16_000
 FIRST_POSTINGS = 5_000  # postings that a query reads before it first looks at what is reached
+WHOLE_COST = 8  # what a term costs when a document is scored as a whole, in postings read
+FREQUENT_TERMS = 512  # terms of a shard whose postings are kept as a matrix
+QUERIES_AT_ONCE = 64
+ROUNDING = 1e-5  # scores that only choose documents are sums of single-precision numbers
 WORD = re.compile(r"\w+")
+WORD_AND_MARKS = f"^(?P<word>[{PLAIN_LETTERS}]+)[!-/:-@\\[-^`{{-~]*$"
 
 
 def term_counts(texts: pa.Array, known: Memo) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -36,7 +44,10 @@ def term_counts(texts: pa.Array, known: Memo) -> tuple[np.ndarray, np.ndarray, n
 
     Terms are lower-cased runs of letters and digits, as 64-bit hashes.
     """
-    pieces, codes, offsets = distinct_pieces(pc.split_pattern(pc.replace_substring(texts, "\n", " "), " "))
+    pieces, codes, offsets = coded_pieces(pc.split_pattern(pc.replace_substring(texts, "\n", " "), " "))
+    plain = pc.extract_regex(pieces, WORD_AND_MARKS)
+    lowered = pc.if_else(plain.is_valid(), pc.utf8_lower(plain.field("word")), pieces).dictionary_encode()
+    pieces, codes = lowered.dictionary.to_pylist(), lowered.indices.to_numpy()[codes]
     known.room_for(len(pieces))
     for piece in pieces:
         if piece not in known:
@@ -44,12 +55,12 @@ def term_counts(texts: pa.Array, known: Memo) -> tuple[np.ndarray, np.ndarray, n
     terms = [known[piece] for piece in pieces]
     sizes = np.fromiter(map(len, terms), np.int64, len(terms)) // 8
     starts = np.cumsum(sizes) - sizes
-    words = np.frombuffer(b"".join(terms), np.int64)[spread(starts[codes], sizes[codes])]
+    distinct, numbers = np.unique(np.frombuffer(b"".join(terms), np.int64), return_inverse=True)
     owner = np.repeat(np.repeat(np.arange(len(texts)), np.diff(offsets)), sizes[codes])
-    order = np.lexsort((words, owner))
-    words, owner = words[order], owner[order]
-    new = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])])[:len(words)])
-    return owner[new], words[new], np.diff(np.append(new, len(words))), np.bincount(owner, minlength=len(texts))
+    words = np.sort(owner * len(distinct) + numbers[spread(starts[codes], sizes[codes])])
+    new = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]])[:len(words)])
+    owners, terms = np.divmod(words[new], max(len(distinct), 1))
+    return owners, distinct[terms], np.diff(np.append(new, len(words))), np.bincount(owner, minlength=len(texts))
 
 
 class ShardIndex:
@@ -81,6 +92,13 @@ class ShardIndex:
         self.entry_starts = np.searchsorted(entries, self.starts)
         self.maxima = np.maximum.reduceat(self.impacts, self.starts[:-1]) if len(entries) else np.zeros(0, np.float32)
         self.asked = np.zeros(len(self.terms))  # the weights of the query at hand
+        frequent = np.argsort(-np.diff(self.starts), kind="stable")[:FREQUENT_TERMS]
+        self.column = np.full(len(self.terms), -1)  # of a frequent term in the matrix
+        self.column[frequent] = np.arange(len(frequent))
+        sizes = self.starts[frequent + 1] - self.starts[frequent]
+        postings = spread(self.starts[frequent], sizes)
+        self.matrix = np.zeros((len(frequent), len(ids)), np.float32)
+        self.matrix[np.repeat(np.arange(len(frequent)), sizes), self.docs[postings]] = self.impacts[postings]
 
     def whole_scores(self, docs: np.ndarray) -> np.ndarray:
         """The scores of some documents for the query at hand."""
@@ -88,52 +106,60 @@ class ShardIndex:
         at = spread(self.own_starts[docs], sizes)
         return np.bincount(np.repeat(np.arange(len(docs)), sizes), self.asked[self.own_terms[at]] * self.own_impacts[at], len(docs))
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the k best documents; equal scores go to the smaller id.
-
-        Terms are read from the one that can add most to a score on. The documents
-        that lead after each step are scored as a whole, which raises what must be
-        reached. Once the terms that are left can't lift a new document that far,
-        their block maxima bound what the documents seen can still gain, and
-        only those that may get there are scored.
+    def search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids and scores of the k best documents for each query (terms, weights); equal scores go to the smaller id."""
+        for start in range(0, len(queries), QUERIES_AT_ONCE):
+            known = []
+            for terms, weights in queries[start:start + QUERIES_AT_ONCE]:
+                at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
+                found = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
+                known.append((at[found], weights[found]))
+            asked = np.zeros((len(known), len(self.matrix)), np.float32)
+            for row, (at, weights) in zip(asked, known):
+                frequent = self.column[at] >= 0
+                row[self.column[at[frequent]]] = weights[frequent]
+            for (at, weights), scores in zip(known, asked @ self.matrix):
+                yield self.best(at, weights, scores.astype(float), k)
+
+    def best(self, at: np.ndarray, weights: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k best documents for one query, given what its frequent terms add to every score.
+
+        The other terms are read from the one that can add most to a score on, and every
+        step raises the k-th best score, which must be reached. Once few documents can
+        still get there, the block maxima of the terms that are left bound what each can
+        gain, and only those that may get there are scored as a whole.
         """
-        at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
-        found = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
-        at, weights = at[found], weights[found]
-        if not len(at):
-            return self.ids[:0], np.zeros(0)
-        order = np.argsort(-weights * self.maxima[at], kind="stable")
-        at, weights = at[order], weights[order]
         self.asked[at] = weights
-        gains = weights * self.maxima[at]
+        rare = self.column[at] < 0
+        own, weights = at[rare], weights[rare]
+        gains = weights * self.maxima[own]
+        order = np.argsort(-gains, kind="stable")
+        own, weights, gains = own[order], weights[order], gains[order]
         left = gains.sum() - np.cumsum(gains)  # what the terms after each one can add at most
-        read = np.cumsum(self.starts[at + 1] - self.starts[at])
-        scores, done, reached = np.zeros(len(self.ids)), 0, 0.0
-
-        def read_until(end: int) -> None:
-            sizes = self.starts[at[done:end] + 1] - self.starts[at[done:end]]
-            postings = spread(self.starts[at[done:end]], sizes)
-            np.add(scores, np.bincount(self.docs[postings], self.impacts[postings] * np.repeat(weights[done:end], sizes), len(scores)), out=scores)
-
-        while done < len(at) and (done == 0 or left[done - 1] >= reached * (1 - 1e-6)):
-            end = min(len(at), max(done + 1, int(np.searchsorted(read, 2 * read[done - 1] if done else FIRST_POSTINGS))))
-            read_until(end)
+        sizes = self.starts[own + 1] - self.starts[own]
+        read = np.cumsum(sizes)
+        done, reached = 0, 0.0
+        while done < len(own):
+            end = min(len(own), max(done + 1, int(np.searchsorted(read, 2 * read[done - 1] if done else FIRST_POSTINGS))))
+            postings = spread(self.starts[own[done:end]], sizes[done:end])
+            scores += np.bincount(self.docs[postings], self.impacts[postings] * np.repeat(weights[done:end], sizes[done:end]), len(scores))
             done = end
-            if len(scores) > k:
-                reached = max(reached, self.whole_scores(np.argpartition(-scores, k)[:k]).min())
-        hits = np.flatnonzero(scores)
-        if done < len(at):
-            sizes = self.entry_starts[at[done:] + 1] - self.entry_starts[at[done:]]
-            entries = spread(self.entry_starts[at[done:]], sizes)
-            gains = np.bincount(self.blocks[entries], self.block_maxima[entries] * np.repeat(weights[done:], sizes), -(-len(scores) // BLOCK))
-            hits = hits[scores[hits] + gains[hits // BLOCK] >= reached * (1 - 1e-6)]
-            if (self.own_starts[hits + 1] - self.own_starts[hits]).sum() > read[-1] - read[done - 1]:
-                read_until(len(at))  # less to read than the documents that may get there
-                done = len(at)
-        if done == len(at) and len(hits) > k:
-            hits = hits[scores[hits] >= np.partition(scores[hits], -k)[-k] * (1 - 1e-6)]
+            if done < len(own) and len(scores) > k:
+                reached = np.partition(scores, -k)[-k] * (1 - ROUNDING)
+                hits = np.flatnonzero(scores * (1 + ROUNDING) + left[done - 1] >= reached)
+                if WHOLE_COST * (self.own_starts[hits + 1] - self.own_starts[hits]).sum() < read[-1] - read[done - 1]:
+                    break  # quicker than to read the terms that are left
+        if done < len(own):
+            many = self.entry_starts[own[done:] + 1] - self.entry_starts[own[done:]]
+            entries = spread(self.entry_starts[own[done:]], many)
+            gains = np.bincount(self.blocks[entries], self.block_maxima[entries] * np.repeat(weights[done:], many), -(-len(scores) // BLOCK))
+            hits = hits[scores[hits] * (1 + ROUNDING) + gains[hits // BLOCK] >= reached]
+        else:
+            least = np.partition(scores, -k)[-k] * (1 - 2 * ROUNDING) if len(scores) > k else 0
+            hits = np.flatnonzero((scores > 0) & (scores >= least))
         exact = self.whole_scores(hits)
         self.asked[at] = 0
+        hits, exact = hits[exact > 0], exact[exact > 0]
         best = np.lexsort((self.ids[hits], -exact))[:k]
         return self.ids[hits[best]], exact[best]
 
@@ -204,9 +230,9 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10,
                 if index is None:
                     index = ShardIndex(np.concatenate(ids), parts, average)
                     parts = []
-                for query, terms, weights in zip(*(rows.column(x) for x in ("doc_id", "terms", "weights"))):
-                    best, scores = index.search(terms.values.to_numpy(), weights.values.to_numpy(), k)
-                    found.append((np.full(len(best), query.as_py()), best, scores))
+                queries = [(terms.values.to_numpy(), weights.values.to_numpy()) for terms, weights in zip(rows.column("terms"), rows.column("weights"))]
+                for query, (best, scores) in zip(rows.column("doc_id").to_pylist(), index.search(queries, k)):
+                    found.append((np.full(len(best), query), best, scores))
             if found:
                 yield pa.record_batch([pa.array(np.concatenate([one[at] for one in found])) for at in range(3)],
                                       names=["query_id", "doc_id", "score"])
@@ -216,7 +242,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10,
                        "doc_id", "text", none.cast("array<long>").alias("terms"), none.cast("array<double>").alias("weights"))
     sent = asked.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"), F.lit(True).alias("asks"),
                         F.col("query_id").alias("doc_id"), none.cast("string").alias("text"), "terms", "weights")
-    hits = held.unionByName(sent).repartition("shard").sortWithinPartitions("shard", "asks").mapInArrow(run, schema)
+    hits = held.unionByName(sent).repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "asks").mapInArrow(run, schema)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "doc_id", "score")
