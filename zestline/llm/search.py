@@ -34,6 +34,7 @@ FIRST_POSTINGS = 5_000  # postings that a query reads before it first looks at w
 WHOLE_COST = 8  # what a term costs when a document is scored as a whole, in postings read
 FREQUENT_TERMS = 512  # terms of a shard whose postings are kept as a matrix
 QUERIES_AT_ONCE = 64
+KNOWN_PIECES = 250_000  # whose terms a task keeps, beside a shard's index
 ROUNDING = 1e-5  # scores that only choose documents are sums of single-precision numbers
 WORD = re.compile(r"\w+")
 WORD_AND_MARKS = f"^(?P<word>[{PLAIN_LETTERS}]+)[!-/:-@\\[-^`{{-~]*$"
@@ -60,11 +61,15 @@ def term_counts(texts: pa.Array, known: Memo) -> tuple[np.ndarray, np.ndarray, n
     words = np.sort(owner * len(distinct) + numbers[spread(starts[codes], sizes[codes])])
     new = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]])[:len(words)])
     owners, terms = np.divmod(words[new], max(len(distinct), 1))
-    return owners, distinct[terms], np.diff(np.append(new, len(words))), np.bincount(owner, minlength=len(texts))
+    counts = np.diff(np.append(new, len(words)))
+    return owners.astype(np.int32), distinct[terms], counts.astype(np.int32), np.bincount(owner, minlength=len(texts))
 
 
 class ShardIndex:
-    """The inverted index of one shard, ready for block-max search."""
+    """The inverted index of one shard, ready for block-max search.
+
+    Takes the documents' ``term_counts`` out of ``parts``, so that they are not held beside the index.
+    """
 
     def __init__(self, ids: np.ndarray, parts: list[tuple[np.ndarray, ...]], average: float):
         lengths = np.concatenate([part[3] for part in parts])
@@ -73,18 +78,23 @@ class ShardIndex:
         by_length = np.argsort(lengths, kind="stable")  # documents of like length share blocks
         place[by_length] = np.arange(len(ids))
         docs = place[np.concatenate([part[0] + at for part, at in zip(parts, shift)])]
-        self.terms, terms = np.unique(np.concatenate([part[1] for part in parts]), return_inverse=True)
-        counts = np.concatenate([part[2] for part in parts]).astype(np.float32)
+        coded = [(distinct, codes.astype(np.int32)) for distinct, codes in (np.unique(part[1], return_inverse=True) for part in parts)]
+        self.terms = np.unique(np.concatenate([distinct for distinct, _ in coded]))
+        terms = np.concatenate([np.searchsorted(self.terms, distinct).astype(np.int32)[codes] for distinct, codes in coded])
+        del coded
+        impacts = np.concatenate([part[2] for part in parts]).astype(np.float32)
+        parts.clear()
         norm = (K1 * (1 - B + B * lengths[by_length] / max(average, 1e-9))).astype(np.float32)
-        impacts = counts * np.float32(K1 + 1) / (counts + norm[docs])
+        impacts = impacts * np.float32(K1 + 1) / (impacts + norm[docs])
         # Every document's own terms, to score it as a whole ...
         order = np.argsort(docs, kind="stable")
-        self.ids, self.own_terms, self.own_impacts = ids[by_length], terms[order].astype(np.int32), impacts[order]
+        docs, self.ids, self.own_terms, self.own_impacts = docs[order], ids[by_length], terms[order], impacts[order]
         self.own_starts = np.concatenate([[0], np.cumsum(np.bincount(docs, minlength=len(ids)))])
         # ... and every term's documents, with the greatest impact in each block of documents and in all of them.
-        order = np.argsort(terms * len(ids) + docs)
-        self.docs, self.impacts, terms = docs[order], impacts[order], terms[order]
-        self.starts = np.searchsorted(terms, np.arange(len(self.terms) + 1))
+        order = np.argsort(self.own_terms, kind="stable")
+        self.docs, self.impacts, terms = docs[order], self.own_impacts[order], self.own_terms[order]
+        del docs, impacts, order
+        self.starts = np.searchsorted(terms, np.arange(len(self.terms) + 1, dtype=np.int32))
         block = self.docs // BLOCK
         entries = np.flatnonzero(np.concatenate([[True], (terms[1:] != terms[:-1]) | (block[1:] != block[:-1])])[:len(terms)])
         self.blocks = block[entries]
@@ -95,10 +105,9 @@ class ShardIndex:
         frequent = np.argsort(-np.diff(self.starts), kind="stable")[:FREQUENT_TERMS]
         self.column = np.full(len(self.terms), -1)  # of a frequent term in the matrix
         self.column[frequent] = np.arange(len(frequent))
-        sizes = self.starts[frequent + 1] - self.starts[frequent]
-        postings = spread(self.starts[frequent], sizes)
         self.matrix = np.zeros((len(frequent), len(ids)), np.float32)
-        self.matrix[np.repeat(np.arange(len(frequent)), sizes), self.docs[postings]] = self.impacts[postings]
+        for row, start, end in zip(self.matrix, self.starts[frequent], self.starts[frequent + 1]):
+            row[self.docs[start:end]] = self.impacts[start:end]
 
     def whole_scores(self, docs: np.ndarray) -> np.ndarray:
         """The scores of some documents for the query at hand."""
@@ -168,7 +177,7 @@ def weighted_queries(docs: DataFrame, queries: DataFrame) -> tuple[DataFrame, in
     """(query_id, terms, weights) with global term weights, the number of documents and their average length."""
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Memo()
+        known = Memo(KNOWN_PIECES)
         for _, texts in text_slices(batches):
             _, terms, _, lengths = term_counts(texts, known)
             distinct, counts = np.unique(terms, return_counts=True)
@@ -177,10 +186,10 @@ def weighted_queries(docs: DataFrame, queries: DataFrame) -> tuple[DataFrame, in
                                    pa.array(np.append(counts, [len(texts), lengths.sum()]))], names=["term", "n"])
 
     def of_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Memo()
+        known = Memo(KNOWN_PIECES)
         for batch, texts in text_slices(batches):
             owner, terms, counts, _ = term_counts(texts, known)
-            yield pa.record_batch([batch.column("doc_id").take(pa.array(owner)), pa.array(terms), pa.array(counts)],
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(owner)), pa.array(terms), pa.array(counts, pa.int64())],
                                   names=["query_id", "term", "times"])
 
     counted = docs.mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).checkpoint()
@@ -211,7 +220,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come shard by shard, each shard's documents before its queries."""
-        shard, ids, parts, index, known = None, [], [], None, Memo()
+        shard, ids, parts, index, known = None, [], [], None, Memo(KNOWN_PIECES)
         for batch, texts in text_slices(batches):
             owners = batch.column("shard").to_numpy()
             asks = batch.column("asks").to_numpy(zero_copy_only=False)
@@ -229,7 +238,6 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10,
                     continue
                 if index is None:
                     index = ShardIndex(np.concatenate(ids), parts, average)
-                    parts = []
                 queries = [(terms.values.to_numpy(), weights.values.to_numpy()) for terms, weights in zip(rows.column("terms"), rows.column("weights"))]
                 for query, (best, scores) in zip(rows.column("doc_id").to_pylist(), index.search(queries, k)):
                     found.append((np.full(len(best), query), best, scores))
