@@ -18,7 +18,7 @@ def file_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy("split").agg(F.min("at").alias("first"), F.count("*").alias("lines"))
     earlier = Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     starts = splits.select("split", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
-    return lines.join(starts, "split").select("line", (F.col("at") + F.col("shift")).alias("source_row"))
+    return lines.join(F.broadcast(starts), "split").select("line", (F.col("at") + F.col("shift")).alias("source_row"))
 
 
 def first_line(spark: SparkSession, path: str) -> str:
