@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from zestline.jobs import reports
 from zestline.jobs.inputs import Inputs
 from zestline.sources import tables
 
@@ -27,3 +28,10 @@ def test_one_customers_sales_are_shared_among_tasks(spark, sales_dir):
     held = [row["count"] for row in Inputs(spark, sales_dir).sales_by_basket().groupBy(F.spark_partition_id()).count().collect()]
     assert sum(held) == 1000
     assert len(held) > 30 and max(held) < 100
+
+
+def test_baskets_are_dealt_over_more_tasks_as_sales_grow(spark, sales_dir):
+    pairs = reports.flavour_relations(spark, sales_dir)
+    assert "hashpartitioning(customer_id#" in (plan := pairs._jdf.queryExecution().executedPlan().toString())
+    assert ", 40), REPARTITION_BY_NUM" in plan
+    assert sum(row.total_pair_count for row in pairs.collect()) == 1000  # 500 baskets of two sales

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zestline.jobs.inputs import Inputs
 from zestline.plans import gold
 from zestline.plans.cleaning import sales_lines
+from zestline.sources.tables import tasks_for
 
 
 def _customer_sales(inputs: Inputs) -> DataFrame:
@@ -45,12 +46,14 @@ def aggregated_sales_profits(spark: SparkSession, root: str) -> DataFrame:
 
 def flavour_relations(spark: SparkSession, root: str) -> DataFrame:
     """Flavour pairs bought together, most frequent first."""
-    return gold.flavour_relations(Inputs(spark, root).delivered_sales())
+    sales = Inputs(spark, root).delivered_sales()
+    return gold.flavour_relations(sales, tasks=tasks_for(sales))
 
 
 def flavour_relations_approx(spark: SparkSession, root: str) -> DataFrame:
     """Flavour pairs with sketched distinct counts, for very large inputs."""
-    return gold.flavour_relations_approx(Inputs(spark, root).delivered_sales())
+    sales = Inputs(spark, root).delivered_sales()
+    return gold.flavour_relations_approx(sales, tasks=tasks_for(sales))
 
 
 def sales_improvement_yoy(spark: SparkSession, root: str) -> DataFrame:
